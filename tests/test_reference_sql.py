@@ -1,0 +1,21 @@
+"""Every report with a reference statement returns the same rows as DuckDB over sf0.01."""
+
+from __future__ import annotations
+
+import pytest
+
+from flowmetrics import jobs
+from flowmetrics.checks import reference_sql
+from tests.compare import duckdb_rows, normalised
+
+STATEMENTS = reference_sql()
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_matches_reference(spark, sf01, name):
+    cols, expected = duckdb_rows(sf01, STATEMENTS[name])
+    df = getattr(jobs, name)(spark, sf01)
+    assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
+    got = [tuple(r) for r in df.collect()]
+    assert len(got) == len(expected)
+    assert normalised(got) == normalised(expected)
