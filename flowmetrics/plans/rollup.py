@@ -32,7 +32,7 @@ def daily_workflow_rollup(ex: DataFrame, days: list | None = None) -> DataFrame:
         F.count(F.lit(1)).alias("runs"),
         flag_count(succeeded()).alias("successful"),
         flag_count(failed()).alias("failed"),
-        F.count(dur).alias("stopped_runs"),
+        F.count("stoppedAt").alias("stopped_runs"),
         F.coalesce(F.sum(dur), F.lit(0)).cast("bigint").alias("total_duration_seconds"),
     )
 

@@ -44,6 +44,15 @@ def sf001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small tables with NULLs, repeated rows and repeated keys, beside the sf folders."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    return path
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="flowmetrics-case-")

@@ -11,11 +11,20 @@ from tests.compare import duckdb_rows, normalised
 STATEMENTS = reference_sql()
 
 
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_matches_reference(spark, sf01, name):
-    cols, expected = duckdb_rows(sf01, STATEMENTS[name])
-    df = getattr(jobs, name)(spark, sf01)
+def _check(spark, root, name):
+    cols, expected = duckdb_rows(root, STATEMENTS[name])
+    df = getattr(jobs, name)(spark, root)
     assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
     got = [tuple(r) for r in df.collect()]
     assert len(got) == len(expected)
     assert normalised(got) == normalised(expected)
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_matches_reference(spark, sf01, name):
+    _check(spark, sf01, name)
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_matches_reference_on_odd_rows(spark, odd, name):
+    _check(spark, odd, name)
