@@ -2,7 +2,8 @@
 
 A workflow's vertices (distinct node names) and edges live in one document, so shortest
 depths and cycle detection need no join or shuffle: they are fixed-point iterations over
-arrays with Spark's higher-order functions, ``|V|`` rounds of relaxing every edge.
+arrays with Spark's higher-order functions, at most ``|V|`` rounds of relaxing every edge
+(O(|V| * |E|) per workflow, bounded by the size of one document).
 """
 
 from __future__ import annotations
@@ -24,19 +25,22 @@ _GRAPH_SQL = {
     ),
 }
 
-# Entries get depth 0; each round lowers a vertex to one more than its best source.
+# Sources of each vertex's incoming edges, grouped once so that a round costs O(|E|).
+_INCOMING_SQL = "transform(v, (x, i) -> transform(filter(e, y -> y.t = i), y -> y.s))"
+
+# Entries (no incoming edge from another vertex) get depth 0; each round lowers a vertex to
+# one more than its best source.
 _DEPTH_SQL = (
     "aggregate(sequence(1, greatest(size(v), 1)),"
-    " transform(v, (x, i) -> if(exists(e, y -> y.t = i and y.s != i), cast(null as int), 0)),"
-    " (d, k) -> transform(d, (dv, i) -> least(dv, array_min(transform("
-    "filter(e, y -> y.t = i and d[y.s] is not null), y -> d[y.s] + 1)))))"
+    " transform(inc, (src, i) -> if(exists(src, s -> s != i), cast(null as int), 0)),"
+    " (d, k) -> transform(d, (dv, i) -> least(dv, array_min(transform(inc[i], s -> d[s] + 1)))))"
 )
 
 # Peel vertices whose every incoming edge comes from a peeled vertex; what is left lies on
 # or behind a cycle.
 _CYCLE_SQL = (
     "exists(aggregate(sequence(1, greatest(size(v), 1)), transform(v, x -> false),"
-    " (r, k) -> transform(r, (rv, i) -> rv or not exists(e, y -> y.t = i and not r[y.s]))),"
+    " (r, k) -> transform(r, (rv, i) -> rv or not exists(inc[i], s -> not r[s]))),"
     " x -> not x)"
 )
 
@@ -49,7 +53,8 @@ def _graphs(wf: DataFrame) -> DataFrame:
     ).select("workflow_id", "n", edge_array("conn").alias("edges"))
     with_v = parsed.select("workflow_id", "edges", F.expr(_GRAPH_SQL["v"]).alias("v"))
     graph = with_v.select("workflow_id", "v", F.expr(_GRAPH_SQL["e"]).alias("e")).where(F.size("v") > 0)
-    return graph.select("workflow_id", "v", "e", F.expr(_DEPTH_SQL).alias("depth"))
+    graph = graph.select("workflow_id", "v", F.expr(_INCOMING_SQL).alias("inc"))
+    return graph.select("workflow_id", "v", "inc", F.expr(_DEPTH_SQL).alias("depth"))
 
 
 def node_reachability(wf: DataFrame) -> DataFrame:

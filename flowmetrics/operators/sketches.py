@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from flowmetrics.functions.columns import recent
 from flowmetrics.functions.time import utc_date
+from flowmetrics.operators.runs import distinct_runs
 
 
 def approx_daily_active_workflows(ex: DataFrame, as_of=None, days: int = 30, rsd: float = 0.01) -> DataFrame:
     """Per UTC start day: exact distinct runs and a HyperLogLog++ estimate of distinct workflows.
 
+    Copies are dropped by id first, so the exact count is a plain count and no distinct
+    aggregate needs its rows expanded.
     The sketch merges across partitions, so its memory does not grow with the runs of a day.
     """
-    runs = ex.where(recent(as_of, days)).select("id", "workflowId", utc_date("startedAt").alias("day"))
+    runs = distinct_runs(ex, ["workflowId", utc_date("startedAt").alias("day")], recent(as_of, days))
     return (
         runs.groupBy("day")
         .agg(
-            F.countDistinct("id").alias("runs"),
+            F.count(F.lit(1)).alias("runs"),
             F.approx_count_distinct("workflowId", rsd).alias("active_workflows"),
         )
         .orderBy("day")

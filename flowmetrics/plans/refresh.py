@@ -7,6 +7,7 @@ so readers that go through the manifest see either the previous refresh or the w
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,9 @@ def dashboard_reports(t: dict[str, DataFrame], as_of) -> dict[str, Callable[[],
     }
 
 
-def dashboard_refresh(spark: SparkSession, tables: dict[str, DataFrame], as_of, out_root: str) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, tables: dict[str, DataFrame], as_of, out_root: str, parallel: int = 4
+) -> DataFrame:
     """Write every dashboard report for ``as_of`` under ``out_root``; return the manifest.
 
     The manifest (``report, path, rows, as_of``) is written after all reports, at
@@ -61,11 +64,16 @@ def dashboard_refresh(spark: SparkSession, tables: dict[str, DataFrame], as_of,
     """
     stamp = to_instant(as_of).strftime("%Y%m%dT%H%M%S") if as_of is not None else "now"
     folder = f"{out_root}/refresh={stamp}"
-    entries = []
-    for name, build in dashboard_reports(tables, as_of).items():
+
+    def publish(item):
+        name, build = item
         path = f"{folder}/{name}"
         build().write.mode("overwrite").parquet(path)
-        entries.append((name, path, spark.read.parquet(path).count()))
+        return name, path, spark.read.parquet(path).count()
+
+    # independent reports are submitted side by side so their small stages share the cluster
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        entries = list(pool.map(publish, dashboard_reports(tables, as_of).items()))
     manifest = spark.createDataFrame(entries, "report string, path string, rows bigint").withColumn(
         "as_of", F.lit(to_instant(as_of)) if as_of is not None else F.current_timestamp()
     )
