@@ -25,15 +25,16 @@ def ordered_context(
     order: list[str],
     bucket: Column,
     previous: str | None = None,
-    running: str | None = None,
+    running: str | list[str] | None = None,
 ) -> DataFrame:
     """Add ``prev_<previous>`` and/or ``cum_<running>`` in ``order`` within each ``key``.
 
     ``prev_<previous>`` is the value of ``previous`` on the row before, across buckets (NULL on
     a key's first row). ``cum_<running>`` is the inclusive running sum of the 0/1 column
-    ``running``. ``bucket`` must not decrease along ``order`` (a time bucket of the first
-    order column does not).
+    ``running`` (a name or a list of names). ``bucket`` must not decrease along ``order`` (a
+    time bucket of the first order column does not).
     """
+    sums = [running] if isinstance(running, str) else list(running or [])
     df = df.withColumn("_bucket", bucket)
     inside = Window.partitionBy(key, "_bucket").orderBy(*order)
     out = df.withColumn("_pos", F.row_number().over(inside))
@@ -41,22 +42,22 @@ def ordered_context(
     if previous is not None:
         out = out.withColumn("_prev_in", F.lag(previous).over(inside))
         summary_aggs.append(F.max_by(F.col(previous), F.struct(*order)).alias("_last"))
-    if running is not None:
+    for i, name in enumerate(sums):
         out = out.withColumn(
-            "_cum_in",
-            F.sum(running).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            f"_cum_in{i}",
+            F.sum(name).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         )
-        summary_aggs.append(F.sum(running).alias("_total"))
+        summary_aggs.append(F.sum(name).alias(f"_total{i}"))
     summary = df.groupBy(key, "_bucket").agg(*summary_aggs)
     across = Window.partitionBy(key).orderBy("_bucket")
     cols = [F.col(key), F.col("_bucket")]
     if previous is not None:
         cols.append(F.lag("_last").over(across).alias("_prev_bucket_last"))
-    if running is not None:
+    for i in range(len(sums)):
         cols.append(
             F.coalesce(
-                F.sum("_total").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ).alias("_offset")
+                F.sum(f"_total{i}").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            ).alias(f"_offset{i}")
         )
     summary = summary.select(*cols)
     out = out.join(summary, [key, "_bucket"], "inner")
@@ -65,8 +66,8 @@ def ordered_context(
             f"prev_{previous}",
             F.when(F.col("_pos") == 1, F.col("_prev_bucket_last")).otherwise(F.col("_prev_in")),
         ).drop("_prev_in", "_prev_bucket_last")
-    if running is not None:
-        out = out.withColumn(f"cum_{running}", F.col("_cum_in") + F.col("_offset")).drop(
-            "_cum_in", "_offset"
+    for i, name in enumerate(sums):
+        out = out.withColumn(f"cum_{name}", F.col(f"_cum_in{i}") + F.col(f"_offset{i}")).drop(
+            f"_cum_in{i}", f"_offset{i}"
         )
     return out.drop("_pos", "_bucket")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from flowmetrics.functions.columns import instant, shifted
 from flowmetrics.functions.json import node_count, parse_nodes
-from flowmetrics.functions.time import iso_weekday, utc_hour
+from flowmetrics.functions.sequences import ordered_context, time_bucket
+from flowmetrics.functions.time import utc_hour
 from flowmetrics.operators.runs import distinct_runs
 
 
@@ -29,10 +30,13 @@ def run_failure_model(
 ) -> DataFrame:
     """Chance that a run fails, learnt from runs before the last ``holdout_days`` and scored on them.
 
-    Inputs are known when a run starts: its workflow's, trigger mode's and start hour's
-    smoothed failure rates in the training runs, the workflow's run volume and node count,
-    and the weekday. A logistic regression combines them. Runs with a NULL ``finished`` flag
-    are not used as labels but are scored.
+    Inputs are known when a run starts. From the workflow's earlier runs: the outcome of the
+    previous run, the smoothed failure share of all earlier runs and their number (running
+    counts computed per day bucket, so a hot workflow is not ordered in one task). From the
+    training runs: smoothed failure rates per trigger mode and per start hour (one row per
+    value, broadcast). A logistic regression combines their log-odds. Runs with a NULL
+    ``finished`` flag are not labels but are scored. ``wf`` is accepted for symmetry with the
+    other reports; workflow attributes showed no signal beyond the workflow's own history.
     """
     cut = shifted(as_of, days=holdout_days)
     runs = distinct_runs(
@@ -43,32 +47,51 @@ def run_failure_model(
         F.coalesce("workflowId", F.lit("")).alias("wf"),
         F.coalesce("mode", F.lit("")).alias("md"),
         utc_hour("startedAt").alias("hr"),
-        iso_weekday("startedAt").cast("double").alias("wd"),
         "startedAt",
         F.when(F.col("finished").isNotNull(), (~F.col("finished")).cast("double")).alias("label"),
     )
-    train = runs.where((F.col("startedAt") < cut) & F.col("label").isNotNull())
-    scored = runs.where(F.col("startedAt") >= cut)
-    prior = train.agg(F.avg("label")).scalar()
-    sizes = wf.select(F.col("id").alias("wf"), F.coalesce(node_count("nodes"), F.lit(0)).cast("double").alias("nodes"))
-    encodings = [(_rate(train, k, prior, smoothing), k) for k in ("wf", "md", "hr")]
+    runs = runs.withColumn("fail01", F.coalesce(F.col("label"), F.lit(0.0)).cast("int")).withColumn(
+        "has01", F.col("label").isNotNull().cast("int")
+    )
+    history = ordered_context(
+        runs, "wf", ["startedAt", "id"], time_bucket("startedAt", 86_400), previous="label", running=["fail01", "has01"]
+    )
+    prior = runs.where((F.col("startedAt") < cut) & F.col("label").isNotNull()).agg(F.avg("label")).scalar()
+    earlier_fail = F.col("cum_fail01") - F.col("fail01")
+    earlier_n = F.col("cum_has01") - F.col("has01")
+    history = history.select(
+        "id",
+        "md",
+        "hr",
+        "startedAt",
+        "label",
+        F.coalesce(F.col("prev_label"), F.lit(prior)).alias("prev_failed"),
+        ((earlier_fail + F.lit(smoothing) * prior) / (earlier_n + F.lit(smoothing))).alias("wf_rate"),
+        F.log1p(earlier_n.cast("double")).alias("wf_volume"),
+    )
+    train = history.where((F.col("startedAt") < cut) & F.col("label").isNotNull())
+    scored = history.where(F.col("startedAt") >= cut)
+    encodings = [(_rate(train, k, prior, smoothing), k) for k in ("md", "hr")]
+
+    def logit(c):
+        return F.log(c / (F.lit(1.0) - c))
 
     def featurise(df: DataFrame) -> DataFrame:
         for enc, key in encodings:
-            df = df.join(enc, key, "left")
-        df = df.join(sizes, "wf", "left")
-        cols = []
-        for key in ("wf", "md", "hr"):
-            rate = F.coalesce(F.col(f"{key}_rate"), prior)
-            cols.append(F.log(rate / (F.lit(1.0) - rate)).alias(f"{key}_logit"))
-            cols.append(F.coalesce(F.col(f"{key}_volume"), F.lit(0.0)).alias(f"{key}_volume"))
-        return df.select("id", "label", "wd", F.coalesce("nodes", F.lit(0.0)).alias("nodes"), *cols)
+            df = df.join(F.broadcast(enc), key, "left")
+        return df.select(
+            "id",
+            "label",
+            "prev_failed",
+            "wf_volume",
+            logit(F.col("wf_rate")).alias("wf_logit"),
+            *[logit(F.coalesce(F.col(f"{k}_rate"), F.lit(prior))).alias(f"{k}_logit") for k in ("md", "hr")],
+        )
 
-    features = ["wf_logit", "md_logit", "hr_logit", "wf_volume", "md_volume", "hr_volume", "nodes", "wd"]
     model = Pipeline(
         stages=[
-            VectorAssembler(inputCols=features, outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            VectorAssembler(inputCols=["prev_failed", "wf_logit", "wf_volume", "md_logit", "hr_logit"], outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
         ]
     ).fit(featurise(train))
     out = model.transform(featurise(scored))
