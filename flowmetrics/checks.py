@@ -12,6 +12,6 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "operators" / "sql"
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Report name to SQL text, for every report with a statement."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

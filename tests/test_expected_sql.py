@@ -1,14 +1,14 @@
-"""Every report with a reference statement returns the same rows as DuckDB over sf0.01."""
+"""Every report with an expected-result statement returns the same rows as DuckDB over sf0.01."""
 
 from __future__ import annotations
 
 import pytest
 
 from flowmetrics import jobs
-from flowmetrics.checks import reference_sql
+from flowmetrics.checks import expected_sql
 from tests.compare import duckdb_rows, normalised
 
-STATEMENTS = reference_sql()
+STATEMENTS = expected_sql()
 
 
 def _check(spark, root, name):
@@ -21,10 +21,10 @@ def _check(spark, root, name):
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_matches_reference(spark, sf01, name):
+def test_matches_expected(spark, sf01, name):
     _check(spark, sf01, name)
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_matches_reference_on_odd_rows(spark, odd, name):
+def test_matches_expected_on_odd_rows(spark, odd, name):
     _check(spark, odd, name)
