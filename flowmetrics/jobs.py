@@ -358,7 +358,7 @@ def _uploads(spark, root):
 
 def validate_uploads(spark, root):
     subs, files = _uploads(spark, root)
-    return U.validate_uploads(subs, files).drop("submittedAt").orderBy("submission_id")
+    return U.validate_uploads(subs, files).drop("submittedAt")
 
 
 def upload_daily_summary(spark, root):
@@ -377,7 +377,7 @@ def _landed(spark, root):
 
 
 def land_uploaded_files(spark, root):
-    return _landed(spark, root)[1].drop("file_name").orderBy("submission_id")
+    return _landed(spark, root)[1].drop("file_name")
 
 
 def load_uploaded_orders(spark, root):

@@ -135,7 +135,6 @@ def active_workflow_status(wf: DataFrame, ex: DataFrame) -> DataFrame:
             F.coalesce("execution_count", F.lit(0)).cast("bigint").alias("total_executions"),
             "last_execution",
         )
-        .orderBy(F.col("last_execution").desc_nulls_last(), F.col("id").asc())
     )
 
 
@@ -187,7 +186,6 @@ def execution_frequency(wf: DataFrame, ex: DataFrame, as_of=None, days: int = 30
             "last_execution",
             "workflowId",
         )
-        .orderBy(F.col("avg_executions_per_day").desc(), F.col("workflowId").asc())
         .drop("workflowId")
     )
 
@@ -257,7 +255,6 @@ def workflow_run_gaps(wf: DataFrame, ex: DataFrame, as_of=None, days: int = 30)
             "gap_ends_at",
             whole_units_between(F.col("_last"), instant(as_of), 1).alias("seconds_since_last"),
         )
-        .orderBy(F.col("longest_gap_seconds").desc(), F.col("id").asc())
     )
 
 
@@ -293,7 +290,6 @@ def workflow_run_sessions(ex: DataFrame, as_of=None, days: int = 7, gap_minutes:
             flag_count(failed()).alias("failed"),
         )
         .select("workflowId", "session_start", "session_end", "runs", "failed")
-        .orderBy("workflowId", "session_start")
     )
 
 
@@ -334,7 +330,6 @@ def failure_streaks(ex: DataFrame, as_of=None, days: int = 30) -> DataFrame:
             ).cast("bigint").alias("current_failure_streak"),
         )
         .select("workflowId", "runs", "longest_failure_streak", "current_failure_streak", "last_success")
-        .orderBy(F.col("current_failure_streak").desc(), F.col("workflowId").asc())
     )
 
 
@@ -350,7 +345,6 @@ def run_duration_percentiles(ex: DataFrame, as_of=None, days: int = 30, min_runs
     return (
         ranks.where(F.col("n") >= min_runs)
         .select("workflowId", F.col("n").alias("runs"), "p50_seconds", "p95_seconds")
-        .orderBy("workflowId")
     )
 
 
@@ -386,7 +380,6 @@ def duration_anomalies(
         current.join(thresholds, "workflowId", "inner")
         .where(F.col("duration_seconds") > F.col("threshold_seconds"))
         .select("id", "workflowId", "startedAt", "duration_seconds", "threshold_seconds")
-        .orderBy(F.col("startedAt").desc(), F.col("id").asc())
     )
 
 
@@ -418,7 +411,6 @@ def failing_nodes(ex: DataFrame, wf: DataFrame, as_of=None, days: int = 30) -> D
         per.join(_workflows(wf, F.col("name").alias("workflow_name")), "workflowId", "inner")
         .join(types, ["workflowId", "node_name"], "left")
         .select("workflowId", "workflow_name", "node_name", "node_type", "failed_runs")
-        .orderBy(F.col("failed_runs").desc(), "workflowId", "node_name")
     )
 
 
@@ -470,7 +462,6 @@ def data_retention_candidates(wf: DataFrame, ex: DataFrame) -> DataFrame:
             F.sum("chars").alias("removable_chars"),
             F.min("oldest").alias("oldest_removable"),
         )
-        .orderBy(F.col("removable_chars").desc(), F.col("id").asc())
     )
 
 
@@ -519,7 +510,6 @@ def workflow_health_scorecard(
             F.coalesce("tag_names", F.array().cast("array<string>")).alias("tag_names"),
             "last_execution",
         )
-        .orderBy(F.col("runs_30d").desc(), F.col("id").asc())
     )
 
 

@@ -119,7 +119,6 @@ def credential_usage(cred: DataFrame, wf: DataFrame, match: str = "substring") -
             "updatedAt",
             "cred_id",
         )
-        .orderBy(F.col("workflows_using").desc(), F.col("cred_id").asc())
         .drop("cred_id")
     )
 
@@ -145,7 +144,6 @@ def credential_usage_exact(cred: DataFrame, wf: DataFrame) -> DataFrame:
             F.coalesce("w", F.lit(0)).cast("bigint").alias("workflows_using"),
             F.coalesce("r", F.lit(0)).cast("bigint").alias("node_refs"),
         )
-        .orderBy(F.col("workflows_using").desc(), F.col("id").asc())
     )
 
 
@@ -156,7 +154,6 @@ def dangling_credential_refs(wf: DataFrame, cred: DataFrame) -> DataFrame:
         credential_slots(wf)
         .join(known, "credential_id", "left_anti")
         .select("workflow_id", "node_index", "node_name", "credential_type", "credential_id")
-        .orderBy("workflow_id", "node_index", "credential_type")
     )
 
 
@@ -248,7 +245,6 @@ def unused_workflows(wf: DataFrame, ex: DataFrame) -> DataFrame:
             "updatedAt",
         )
         .where((F.col("node_count") == 0) | (F.col("execution_count") == 0))
-        .orderBy(F.col("updatedAt").desc(), F.col("id").asc())
     )
 
 
@@ -274,5 +270,4 @@ def workflow_name_collisions(wf: DataFrame) -> DataFrame:
             F.array_sort(F.collect_list("id")).alias("workflow_ids"),
         )
         .where(F.col("workflow_count") >= 2)
-        .orderBy(F.col("workflow_count").desc(), "normalized_name")
     )

@@ -126,7 +126,6 @@ def waiting_executions(ex: DataFrame, wf: DataFrame) -> DataFrame:
     return (
         runs.join(workflow_names(wf), "workflowId", "inner")
         .select("id", "workflow_name", "waitTill", "startedAt", "mode")
-        .orderBy(F.col("waitTill").asc(), F.col("id").asc())
     )
 
 
@@ -160,7 +159,6 @@ def stuck_runs(ex: DataFrame, wf: DataFrame, as_of=None, hours: int = 24) -> Dat
             "mode",
             whole_units_between(F.col("startedAt"), instant(as_of), 3600).alias("age_hours"),
         )
-        .orderBy(F.col("startedAt").asc(), F.col("id").asc())
     )
 
 
@@ -179,7 +177,6 @@ def overdue_waiting_runs(ex: DataFrame, wf: DataFrame, as_of=None) -> DataFrame:
             "oldest_wait_till",
             whole_units_between(F.col("oldest_wait_till"), instant(as_of), 3600).alias("max_overdue_hours"),
         )
-        .orderBy(F.col("overdue_runs").desc(), F.col("workflowId").asc_nulls_first())
     )
 
 
@@ -264,7 +261,6 @@ def error_message_summary(ex: DataFrame, as_of=None, days: int = 30) -> DataFram
             F.countDistinct("workflowId").alias("workflows"),
             F.max("startedAt").alias("last_seen"),
         )
-        .orderBy(F.col("failed_runs").desc(), F.col("error_message").asc())
     )
 
 
@@ -281,9 +277,7 @@ def orphan_runs(ex: DataFrame, wf: DataFrame) -> DataFrame:
         F.max("startedAt").alias("last_started"),
     )
     known = wf.select(F.col("id").alias("workflowId"))
-    return per.join(known, "workflowId", "left_anti").orderBy(
-        F.col("runs").desc(), F.col("workflowId").asc_nulls_first()
-    )
+    return per.join(known, "workflowId", "left_anti")
 
 
 __all__ = [

@@ -25,22 +25,36 @@ _GRAPH_SQL = {
     ),
 }
 
-# Sources of each vertex's incoming edges, grouped once so that a round costs O(|E|).
-_INCOMING_SQL = "transform(v, (x, i) -> transform(filter(e, y -> y.t = i), y -> y.s))"
+# Sources of each vertex's incoming edges, grouped once so that a round costs O(|E|). The edge
+# list is read twice (the edgeless short cut and the grouping), so the optimizer keeps it one
+# column per row instead of inlining its derivation into the per-vertex lambda.
+_INCOMING_SQL = (
+    "if(size(e) = 0, transform(v, x -> cast(array() as array<int>)),"
+    " transform(v, (x, i) -> transform(filter(e, y -> y.t = i), y -> y.s)))"
+)
 
 # Entries (no incoming edge from another vertex) get depth 0; each round lowers a vertex to
-# one more than its best source.
+# one more than its best source. A round that changes nothing marks the state settled, and
+# later rounds return it unchanged, so a workflow costs (longest depth + 2) relaxations.
 _DEPTH_SQL = (
     "aggregate(sequence(1, greatest(size(v), 1)),"
-    " transform(inc, (src, i) -> if(exists(src, s -> s != i), cast(null as int), 0)),"
-    " (d, k) -> transform(d, (dv, i) -> least(dv, array_min(transform(inc[i], s -> d[s] + 1)))))"
+    " named_struct('d', transform(inc, (src, i) -> if(exists(src, s -> s != i), cast(null as int), 0)),"
+    " 'settled', false),"
+    " (acc, k) -> if(acc.settled, acc, transform(array(transform(acc.d, (dv, i) ->"
+    " least(dv, array_min(transform(inc[i], s -> acc.d[s] + 1))))),"
+    " nd -> named_struct('d', nd, 'settled', nd <=> acc.d))[0]),"
+    " acc -> acc.d)"
 )
 
 # Peel vertices whose every incoming edge comes from a peeled vertex; what is left lies on
-# or behind a cycle.
+# or behind a cycle. Peeling stops early once a round peels nothing.
 _CYCLE_SQL = (
-    "exists(aggregate(sequence(1, greatest(size(v), 1)), transform(v, x -> false),"
-    " (r, k) -> transform(r, (rv, i) -> rv or not exists(inc[i], s -> not r[s]))),"
+    "exists(aggregate(sequence(1, greatest(size(v), 1)),"
+    " named_struct('r', transform(v, x -> false), 'settled', false),"
+    " (acc, k) -> if(acc.settled, acc, transform(array(transform(acc.r, (rv, i) ->"
+    " rv or not exists(inc[i], s -> not acc.r[s]))),"
+    " nr -> named_struct('r', nr, 'settled', nr <=> acc.r))[0]),"
+    " acc -> acc.r),"
     " x -> not x)"
 )
 
@@ -52,7 +66,7 @@ def _graphs(wf: DataFrame) -> DataFrame:
         parse_connections("connections").alias("conn"),
     ).select("workflow_id", "n", edge_array("conn").alias("edges"))
     with_v = parsed.select("workflow_id", "edges", F.expr(_GRAPH_SQL["v"]).alias("v"))
-    graph = with_v.select("workflow_id", "v", F.expr(_GRAPH_SQL["e"]).alias("e")).where(F.size("v") > 0)
+    graph = with_v.select("workflow_id", "v", F.expr(_GRAPH_SQL["e"]).alias("e"))
     graph = graph.select("workflow_id", "v", F.expr(_INCOMING_SQL).alias("inc"))
     return graph.select("workflow_id", "v", "inc", F.expr(_DEPTH_SQL).alias("depth"))
 
@@ -67,7 +81,6 @@ def node_reachability(wf: DataFrame) -> DataFrame:
         _graphs(wf)
         .select("workflow_id", F.posexplode("v").alias("i", "node_name"), "depth")
         .select("workflow_id", "node_name", F.col("depth")[F.col("i")].alias("depth"))
-        .orderBy("workflow_id", "node_name")
     )
 
 
@@ -75,6 +88,7 @@ def workflow_depth_summary(wf: DataFrame) -> DataFrame:
     """Per workflow: vertices, entries, deepest reachable depth, unreachable nodes, cycles."""
     return (
         _graphs(wf)
+        .where(F.size("v") > 0)
         .select(
             "workflow_id",
             F.size("v").cast("bigint").alias("vertices"),
@@ -83,5 +97,4 @@ def workflow_depth_summary(wf: DataFrame) -> DataFrame:
             F.size(F.filter("depth", lambda d: d.isNull())).cast("bigint").alias("unreachable_nodes"),
             F.expr(_CYCLE_SQL).alias("has_cycle"),
         )
-        .orderBy("workflow_id")
     )

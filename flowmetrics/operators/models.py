@@ -95,7 +95,7 @@ def run_failure_model(
         ]
     ).fit(featurise(train))
     out = model.transform(featurise(scored))
-    return out.select("id", vector_to_array("probability")[1].alias("failure_probability")).orderBy("id")
+    return out.select("id", vector_to_array("probability")[1].alias("failure_probability"))
 
 
 def workflow_clusters(wf: DataFrame, k: int = 6, seed: int = 7, vocabulary: int = 200) -> DataFrame:
@@ -133,5 +133,4 @@ def workflow_clusters(wf: DataFrame, k: int = 6, seed: int = 7, vocabulary: int
         .select("id", "name", "node_count", F.col("cluster").cast("int").alias("cluster"))
         .join(F.broadcast(families), "cluster", "left")
         .select("id", "name", "node_count", "cluster", "family")
-        .orderBy("cluster", "id")
     )

@@ -31,7 +31,7 @@ def run_reasons(ex: DataFrame, wf: DataFrame, as_of=None) -> DataFrame:
 
 def quarantine_invalid_runs(ex: DataFrame, wf: DataFrame, as_of=None) -> DataFrame:
     """Runs set aside, one row each: ``id, workflowId, startedAt, reason``."""
-    return run_reasons(ex, wf, as_of).orderBy("id")
+    return run_reasons(ex, wf, as_of)
 
 
 def valid_runs(ex: DataFrame, wf: DataFrame, as_of=None) -> DataFrame:

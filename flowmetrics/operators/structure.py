@@ -44,7 +44,7 @@ def workflow_node_counts(wf: DataFrame) -> DataFrame:
     """Number of nodes of every workflow; NULL for NULL or invalid documents."""
     return wf.select(
         "id", "name", "active", node_count("nodes").alias("node_count"), "createdAt", "updatedAt"
-    ).orderBy(F.col("node_count").desc_nulls_last(), F.col("id").asc())
+    )
 
 
 def complexity_distribution(wf: DataFrame, strict: bool = False) -> DataFrame:
@@ -193,7 +193,6 @@ def workflows_with_node_types(wf: DataFrame, types=WATCHED_TYPES) -> DataFrame:
         .where(F.col("p.c") > 0)
         .select("id", "name", "active", "p.node_type", F.col("p.c").cast("bigint").alias("node_type_count"))
         .where(F.col("node_type_count") > 0)
-        .orderBy("name", "node_type", "id")
     )
 
 
@@ -262,7 +261,6 @@ def duplicate_workflow_definitions(wf: DataFrame) -> DataFrame:
             F.count_if(F.col("active") == F.lit(True)).alias("active_count"),
         )
         .where(F.col("workflow_count") >= 2)
-        .orderBy(F.col("workflow_count").desc(), "workflow_ids")
     )
 
 
@@ -293,7 +291,7 @@ def workflow_structure_profile(wf: DataFrame) -> DataFrame:
         ).alias("credential_slots"),
         F.size(F.filter(nodes, lambda x: x["webhookId"].isNotNull())).cast("bigint").alias("webhook_nodes"),
         F.col("n").isNotNull().alias("nodes_valid"),
-    ).orderBy("id")
+    )
 
 
 def _edges_with_names(wf: DataFrame) -> DataFrame:
@@ -349,5 +347,4 @@ def dangling_edges(wf: DataFrame) -> DataFrame:
             missing.alias("missing"),
         )
         .where(F.col("missing").isNotNull())
-        .orderBy("workflow_id", "source_node", "output_index", "target_node")
     )

@@ -83,7 +83,6 @@ def duplicate_uploads(files: DataFrame) -> DataFrame:
             F.min_by("submission_id", F.struct("modificationTime", "submission_id")).alias("first_submission_id"),
         )
         .where(F.col("copies") >= 2)
-        .orderBy(F.col("copies").desc(), "sha256")
     )
 
 

@@ -68,5 +68,4 @@ def intake_result(spark: SparkSession, submissions: DataFrame, manifest: str) ->
             F.col("m.landed").alias("landed"),
             F.col("m.sha256").alias("sha256"),
         )
-        .orderBy("submission_id")
     )
