@@ -15,6 +15,7 @@ from flowmetrics.functions.json import node_count, parse_nodes
 from flowmetrics.functions.sequences import ordered_context, time_bucket
 from flowmetrics.functions.time import utc_hour
 from flowmetrics.operators.runs import distinct_runs
+from flowmetrics.session import work_dir
 
 
 def _rate(train: DataFrame, key: str, prior, weight: float) -> DataFrame:
@@ -53,10 +54,13 @@ def run_failure_model(
     runs = runs.withColumn("fail01", F.coalesce(F.col("label"), F.lit(0.0)).cast("int")).withColumn(
         "has01", F.col("label").isNotNull().cast("int")
     )
+    # The overall failure share of the training runs: one number, computed once, that smooths
+    # every rate below and stands in for a missing previous outcome.
+    labelled = runs.where((F.col("startedAt") < cut) & F.col("label").isNotNull())
+    prior = F.lit(labelled.agg(F.avg("label")).first()[0] or 0.0)
     history = ordered_context(
         runs, "wf", ["startedAt", "id"], time_bucket("startedAt", 86_400), previous="label", running=["fail01", "has01"]
     )
-    prior = runs.where((F.col("startedAt") < cut) & F.col("label").isNotNull()).agg(F.avg("label")).scalar()
     earlier_fail = F.col("cum_fail01") - F.col("fail01")
     earlier_n = F.col("cum_has01") - F.col("has01")
     history = history.select(
@@ -69,6 +73,10 @@ def run_failure_model(
         ((earlier_fail + F.lit(smoothing) * prior) / (earlier_n + F.lit(smoothing))).alias("wf_rate"),
         F.log1p(earlier_n.cast("double")).alias("wf_volume"),
     )
+    # The windowed history feeds the two encodings, the fit and the scoring; it is written
+    # once to the shared checkpoint folder so that none of them re-runs the windows.
+    work_dir(ex.sparkSession)
+    history = history.checkpoint(eager=True)
     train = history.where((F.col("startedAt") < cut) & F.col("label").isNotNull())
     scored = history.where(F.col("startedAt") >= cut)
     encodings = [(_rate(train, k, prior, smoothing), k) for k in ("md", "hr")]
