@@ -109,6 +109,10 @@ def error_message_summary(spark, root):
     return E.error_message_summary(_runs(spark, root), AS_OF)
 
 
+def error_message_trend(spark, root):
+    return E.error_message_trend(_runs(spark, root), AS_OF)
+
+
 def orphan_runs(spark, root):
     return E.orphan_runs(_runs(spark, root), _wf(spark, root))
 
@@ -162,6 +166,14 @@ def run_duration_percentiles(spark, root):
     return A.run_duration_percentiles(_runs(spark, root), AS_OF)
 
 
+def execution_duration_trend(spark, root):
+    return A.execution_duration_trend(_runs(spark, root), AS_OF)
+
+
+def mode_failure_matrix(spark, root):
+    return A.mode_failure_matrix(_wf(spark, root), _runs(spark, root), AS_OF)
+
+
 def duration_anomalies(spark, root):
     return A.duration_anomalies(_runs(spark, root), AS_OF)
 
@@ -211,6 +223,10 @@ def credential_usage_exact(spark, root):
     return C.credential_usage_exact(_t(spark, root, "credentials_entity"), _wf(spark, root))
 
 
+def credential_staleness(spark, root):
+    return C.credential_staleness(_t(spark, root, "credentials_entity"), _wf(spark, root), AS_OF)
+
+
 def dangling_credential_refs(spark, root):
     return C.dangling_credential_refs(_wf(spark, root), _t(spark, root, "credentials_entity"))
 

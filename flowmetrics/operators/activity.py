@@ -25,7 +25,7 @@ from flowmetrics.functions.columns import (
 from flowmetrics.functions.json import node_count
 from flowmetrics.functions.ranks import nearest_rank
 from flowmetrics.functions.sequences import ordered_context, time_bucket
-from flowmetrics.functions.time import utc_month_start, whole_units_between
+from flowmetrics.functions.time import utc_date, utc_month_start, whole_units_between
 from flowmetrics.operators.documents import workflow_nodes
 from flowmetrics.operators.runs import distinct_runs
 
@@ -350,6 +350,44 @@ def run_duration_percentiles(ex: DataFrame, as_of=None, days: int = 30, min_runs
     )
 
 
+def mode_failure_matrix(wf: DataFrame, ex: DataFrame, as_of=None, days: int = 30) -> DataFrame:
+    """Per workflow and trigger mode: runs, successes, failures and failure rate over the look-back.
+
+    A mode whose runs never succeed (``successful`` 0 with failures, typically ``retry``) marks
+    retries that cannot help. A NULL mode is its own group; runs of unknown workflow ids are
+    dropped. Counting is partial per (workflow, mode) before the join to the workflow names.
+    """
+    runs = distinct_runs(ex, ["workflowId", "mode", "finished"], recent(as_of, days))
+    per = runs.groupBy("workflowId", "mode").agg(
+        F.count(F.lit(1)).alias("runs"),
+        flag_count(succeeded()).alias("successful"),
+        flag_count(failed()).alias("failed"),
+    )
+    return per.join(_workflows(wf, F.col("name").alias("workflow_name")), "workflowId", "inner").select(
+        "workflowId",
+        "workflow_name",
+        "mode",
+        "runs",
+        "successful",
+        "failed",
+        pct(F.col("failed"), F.col("runs")).alias("failure_rate_percent"),
+    )
+
+
+def execution_duration_trend(ex: DataFrame, as_of=None, days: int = 30) -> DataFrame:
+    """Per UTC day and workflow: stopped runs and nearest-rank median and 95th percentile duration.
+
+    Durations are whole-second differences of stop and start, negatives kept; ranks are exact,
+    from a per-(workflow, day) histogram of durations, so a hot workflow costs one row per
+    distinct duration and day rather than one per run.
+    """
+    cond = F.col("stoppedAt").isNotNull() & recent(as_of, days) & F.col("workflowId").isNotNull()
+    runs = distinct_runs(ex, ["workflowId", utc_date("startedAt").alias("day"), duration_seconds().alias("dur")], cond)
+    keyed = runs.select(F.struct("day", "workflowId").alias("k"), "dur")
+    ranks = nearest_rank(keyed, "k", "dur", {"p50_seconds": 0.5, "p95_seconds": 0.95})
+    return ranks.select("k.day", "k.workflowId", F.col("n").alias("runs"), "p50_seconds", "p95_seconds")
+
+
 def duration_anomalies(
     ex: DataFrame,
     as_of=None,

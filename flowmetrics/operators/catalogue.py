@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowmetrics.functions.columns import flag_count, recent
-from flowmetrics.functions.json import node_count
+from flowmetrics.functions.columns import flag_count, instant, recent, shifted
+from flowmetrics.functions.json import node_count, parse_nodes
 from flowmetrics.functions.text import nfkc, squash_lower, trim_lower
 from flowmetrics.functions.time import utc_month_start, whole_units_between
 from flowmetrics.operators.documents import credential_slots
@@ -149,6 +149,51 @@ def credential_usage_exact(cred: DataFrame, wf: DataFrame) -> DataFrame:
     )
 
 
+def credential_staleness(cred: DataFrame, wf: DataFrame, as_of=None, stale_days: int = 180) -> DataFrame:
+    """Credentials not edited for ``stale_days`` before ``as_of``, with the workflows still using them.
+
+    Use is an exact id in a node's credential slot. ``workflows`` and ``active_workflows``
+    count distinct referencing workflows, all and active ones; stale credentials nobody uses
+    appear with zeros, as clean-up candidates. ``days_since_update`` is whole elapsed days.
+    References are counted per credential id inside the workflow rows and one aggregate,
+    before the join to the credential table.
+    """
+    refs = (
+        wf.select(
+            F.col("id").alias("workflow_id"),
+            "active",
+            F.explode(
+                F.flatten(
+                    F.transform(
+                        F.coalesce(parse_nodes("nodes"), F.array()),
+                        lambda n: F.coalesce(F.map_values(n["credentials"]), F.array()),
+                    )
+                )
+            ).alias("ref"),
+        )
+        .select("workflow_id", "active", F.col("ref.id").alias("id"))
+        .where(F.col("id").isNotNull())
+        .distinct()
+    )
+    per = refs.groupBy("id").agg(
+        F.count(F.lit(1)).alias("w"), F.count_if(F.col("active") == F.lit(True)).alias("a")
+    )
+    stale = cred.where(F.col("updatedAt") < shifted(as_of, days=stale_days)).select("id", "name", "type", "updatedAt")
+    return (
+        stale.join(per, "id", "left")
+        .select(
+            "id",
+            "name",
+            "type",
+            "updatedAt",
+            whole_units_between(F.col("updatedAt"), instant(as_of), 86_400).alias("days_since_update"),
+            F.coalesce("w", F.lit(0)).cast("bigint").alias("workflows"),
+            F.coalesce("a", F.lit(0)).cast("bigint").alias("active_workflows"),
+        )
+        .orderBy(F.col("active_workflows").desc(), F.col("updatedAt").asc(), F.col("id").asc())
+    )
+
+
 def dangling_credential_refs(wf: DataFrame, cred: DataFrame) -> DataFrame:
     """Node credential slots whose id is missing or names no stored credential."""
     known = cred.select(F.col("id").alias("credential_id"))

@@ -7,7 +7,7 @@ a stop time. Unfinished runs include waiting and still-running ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmetrics.functions.columns import (
@@ -237,24 +237,32 @@ def rolling_success_rate(ex: DataFrame, as_of=None, days: int = 30, window: int
     )
 
 
-def error_message_summary(ex: DataFrame, as_of=None, days: int = 30) -> DataFrame:
-    """Failed runs grouped by their normalised error message.
+def _failed_with_message(ex: DataFrame, as_of, days: int) -> DataFrame:
+    """Failed runs of the look-back whose payload carries a string error message, once per id.
 
-    The message is the string at ``resultData.error.message`` of the payload; case, surrounding
-    and repeated inner white space are ignored. The payload is parsed before copies are
-    dropped, so only the short message travels through the shuffle.
+    The payload is parsed before copies are dropped, so only the short message travels
+    through the shuffle.
     """
     v = F.try_parse_json(F.col("data"))
     msg = F.when(
         F.schema_of_variant(F.try_variant_get(v, "$.resultData.error.message", "variant")) == "STRING",
         F.try_variant_get(v, "$.resultData.error.message", "string"),
     )
-    runs = (
+    return (
         ex.where(failed() & recent(as_of, days) & F.col("data").isNotNull())
         .select("id", "workflowId", "startedAt", msg.alias("raw"))
         .where(F.col("raw").isNotNull())
         .dropDuplicates(["id"])
     )
+
+
+def error_message_summary(ex: DataFrame, as_of=None, days: int = 30) -> DataFrame:
+    """Failed runs grouped by their normalised error message.
+
+    The message is the string at ``resultData.error.message`` of the payload; case, surrounding
+    and repeated inner white space are ignored.
+    """
+    runs = _failed_with_message(ex, as_of, days)
     return (
         runs.groupBy(squash_lower("raw").alias("error_message"))
         .agg(
@@ -265,6 +273,34 @@ def error_message_summary(ex: DataFrame, as_of=None, days: int = 30) -> DataFram
     )
 
 
+def error_message_trend(ex: DataFrame, as_of=None, days: int = 30) -> DataFrame:
+    """Failed runs per UTC day and normalised error message, to see which errors are new or growing.
+
+    Messages are read and normalised as in :func:`error_message_summary`. Per (day, message):
+    ``failed_runs``, ``workflows`` (distinct non-null workflow ids), ``previous_day_runs`` (the
+    message's failed runs on the day before, 0 if none) and ``first_day`` (the first day of the
+    look-back on which the message occurs). The ordered step runs over the per-day counts, at
+    most one row per message and day, so a message holding most failures stays cheap.
+    """
+    runs = _failed_with_message(ex, as_of, days)
+    daily = runs.groupBy(utc_date("startedAt").alias("day"), squash_lower("raw").alias("error_message")).agg(
+        F.count(F.lit(1)).alias("failed_runs"), F.countDistinct("workflowId").alias("workflows")
+    )
+    by_day = Window.partitionBy("error_message").orderBy("day")
+    prev_day = F.lag("day").over(by_day)
+    return daily.select(
+        "day",
+        "error_message",
+        "failed_runs",
+        "workflows",
+        F.when(prev_day == F.date_sub("day", 1), F.lag("failed_runs").over(by_day))
+        .otherwise(F.lit(0))
+        .cast("bigint")
+        .alias("previous_day_runs"),
+        F.min("day").over(Window.partitionBy("error_message")).alias("first_day"),
+    )
+
+
 def orphan_runs(ex: DataFrame, wf: DataFrame) -> DataFrame:
     """Runs whose workflow id is NULL or names no workflow, per id value; all history.
 
@@ -295,5 +331,6 @@ __all__ = [
     "mode_daily_pivot",
     "rolling_success_rate",
     "error_message_summary",
+    "error_message_trend",
     "orphan_runs",
 ]
