@@ -162,6 +162,10 @@ def failure_streaks(spark, root):
     return A.failure_streaks(_runs(spark, root), AS_OF)
 
 
+def retry_recovery(spark, root):
+    return A.retry_recovery(_runs(spark, root), AS_OF)
+
+
 def run_duration_percentiles(spark, root):
     return A.run_duration_percentiles(_runs(spark, root), AS_OF)
 

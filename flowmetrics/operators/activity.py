@@ -335,6 +335,56 @@ def failure_streaks(ex: DataFrame, as_of=None, days: int = 30) -> DataFrame:
     )
 
 
+def retry_recovery(ex: DataFrame, as_of=None, days: int = 30, within_hours: int = 24) -> DataFrame:
+    """Per workflow, how its failed runs recover: time from each failure to the next success.
+
+    Runs (distinct ids with a workflow id and a non-null outcome, started in the look-back and
+    not after ``as_of``) are ordered by start then id. The next success of a failed run is the
+    first later successful run of the same workflow. ``recovered_runs`` counts failures followed
+    by a success within ``within_hours``; ``unrecovered_runs`` those with no later success at
+    all; the mean and maximum recovery, in whole elapsed seconds, are over failures with a later
+    success. Each run carries the running count of successes up to it, so a failure's next
+    success is the one whose count is one higher: an equi-join on (workflow, count), which
+    spreads evenly and never orders a workflow in one task.
+    """
+    cond = (
+        F.col("workflowId").isNotNull()
+        & F.col("finished").isNotNull()
+        & recent(as_of, days)
+        & (F.col("startedAt") <= instant(as_of))
+    )
+    runs = distinct_runs(ex, ["workflowId", "finished", "startedAt"], cond).withColumn("ok", F.col("finished").cast("int"))
+    labelled = ordered_context(runs, "workflowId", ["startedAt", "id"], time_bucket("startedAt"), running="ok")
+    successes = labelled.where(F.col("finished")).select(
+        "workflowId", F.col("cum_ok").alias("k"), F.col("startedAt").alias("next_success")
+    )
+    failures = labelled.where(~F.col("finished")).select(
+        "workflowId", "startedAt", (F.col("cum_ok") + F.lit(1)).alias("k")
+    )
+    wait = whole_units_between(F.col("startedAt"), F.col("next_success"), 1)
+    per = (
+        failures.join(successes, ["workflowId", "k"], "left")
+        .withColumn("wait", wait)
+        .groupBy("workflowId")
+        .agg(
+            F.count(F.lit(1)).alias("failed_runs"),
+            F.count_if(F.col("wait") <= F.lit(within_hours * 3600)).alias("recovered_runs"),
+            F.count_if(F.col("wait").isNull()).alias("unrecovered_runs"),
+            F.sum("wait").alias("_sum"),
+            F.count("wait").alias("_n"),
+            F.max("wait").alias("max_recovery_seconds"),
+        )
+    )
+    return per.select(
+        "workflowId",
+        "failed_runs",
+        "recovered_runs",
+        "unrecovered_runs",
+        half_up(F.col("_sum"), F.col("_n")).alias("avg_recovery_seconds"),
+        "max_recovery_seconds",
+    )
+
+
 def run_duration_percentiles(ex: DataFrame, as_of=None, days: int = 30, min_runs: int = 5) -> DataFrame:
     """Median and 95th percentile duration of stopped runs per workflow (nearest rank).
 

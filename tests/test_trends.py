@@ -100,3 +100,44 @@ def test_stale_credentials_count_distinct_and_active_workflows(spark):
     got = {r.id: (r.days_since_update, r.workflows, r.active_workflows) for r in C.credential_staleness(cred, wf, AS_OF).collect()}
     age = (dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc) - old).days
     assert got == {"c1": (age, 2, 1), "c3": (age, 0, 0)}
+
+
+def test_retry_recovery_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 5, 10, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(600):
+        # made-up runs: one hot workflow, tied start times, copies and unknown outcomes
+        w = "hot" if rnd.random() < 0.5 else rnd.choice(["a", "b", "c", None])
+        start = base + dt.timedelta(minutes=rnd.randrange(0, 20 * 24 * 60, 7))
+        outcome = rnd.choice([True, False, False, None])
+        rows.append((i, w, outcome, "trigger", start, None, None, None))
+        if rnd.random() < 0.05:
+            rows.append(rows[-1])
+    ex = spark.createDataFrame(rows, RUN)
+    got = {r.workflowId: tuple(r)[1:] for r in A.retry_recovery(ex, AS_OF, within_hours=6).collect()}
+
+    runs = {r[0]: r for r in rows if r[1] is not None and r[2] is not None}
+    want = {}
+    for w in {r[1] for r in runs.values()}:
+        seq = sorted((r[4], r[0], r[2]) for r in runs.values() if r[1] == w)
+        waits = []
+        for j, (start, _, ok) in enumerate(seq):
+            if ok:
+                continue
+            nxt = next((s for s, _, o in seq[j + 1:] if o), None)
+            waits.append(None if nxt is None else int((nxt - start).total_seconds()))
+        if not waits:
+            continue
+        done = [x for x in waits if x is not None]
+        mean = None if not done else float(int(sum(done) * 200 // len(done) + 1) // 2) / 100
+        want[w] = (
+            len(waits),
+            sum(1 for x in done if x <= 6 * 3600),
+            len(waits) - len(done),
+            mean,
+            max(done) if done else None,
+        )
+    assert got == want
