@@ -2,10 +2,17 @@
 
 Every report is written under one refresh folder; the manifest naming them is written last,
 so readers that go through the manifest see either the previous refresh or the whole new one.
+
+Copies of runs are removed once per refresh: the run table, without its payload, is
+deduplicated by ``id`` and written bucketed by ``id`` into the refresh folder. Each report's
+own copy removal then runs bucket by bucket on that scan with no exchange, so a refresh
+shuffles the run table once instead of once per report, and the reports still get column
+pruning and filters at the scan. Only the payload report reads the raw table.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,9 +26,31 @@ from flowmetrics.operators import executions as E
 from flowmetrics.operators import structure as S
 
 
-def dashboard_reports(t: dict[str, DataFrame], as_of) -> dict[str, Callable[[], DataFrame]]:
-    """The dashboard's reports over tables ``t`` (keyed by table name), as lazy builders."""
-    ex, wf = t["execution_entity"], t["workflow_entity"]
+def distinct_run_table(spark: SparkSession, ex: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
+    """Write the runs of ``ex`` once per id, without the payload, bucketed by id at ``path``.
+
+    The table is registered in the session catalog (an external table at ``path``) so that
+    reads know its bucketing. ``buckets`` defaults to the session's shuffle partitions; the
+    rows are hash-partitioned into exactly that many tasks first, so each bucket is one file
+    and the copy removal reuses that single shuffle.
+    """
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = "flowmetrics_runs_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+    runs = ex.drop("data").repartition(n, "id").dropDuplicates(["id"])
+    runs.write.bucketBy(n, "id").mode("overwrite").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
+def dashboard_reports(
+    t: dict[str, DataFrame], as_of, runs: DataFrame | None = None
+) -> dict[str, Callable[[], DataFrame]]:
+    """The dashboard's reports over tables ``t`` (keyed by table name), as lazy builders.
+
+    ``runs`` may hold the run table without its payload (for example the output of
+    :func:`distinct_run_table`); every report but the payload report then reads it.
+    """
+    raw, wf = t["execution_entity"], t["workflow_entity"]
+    ex = raw if runs is None else runs
     cred, tags, bridge = t["credentials_entity"], t["tag_entity"], t["workflows_tags_tag_entity"]
     return {
         "execution_overview": lambda: E.execution_overview(ex, as_of),
@@ -36,7 +65,7 @@ def dashboard_reports(t: dict[str, DataFrame], as_of) -> dict[str, Callable[[],
         "waiting_executions": lambda: E.waiting_executions(ex, wf),
         "credential_usage": lambda: C.credential_usage(cred, wf),
         "tag_summary": lambda: C.tag_summary(tags, bridge),
-        "payload_size": lambda: A.payload_size(ex, wf, as_of),
+        "payload_size": lambda: A.payload_size(raw, wf, as_of),
         "daily_success_rate": lambda: E.daily_success_rate(ex, as_of),
         "execution_frequency": lambda: A.execution_frequency(wf, ex, as_of),
         "workflow_node_counts": lambda: S.workflow_node_counts(wf),
@@ -64,6 +93,7 @@ def dashboard_refresh(
     """
     stamp = to_instant(as_of).strftime("%Y%m%dT%H%M%S") if as_of is not None else "now"
     folder = f"{out_root}/refresh={stamp}"
+    runs = distinct_run_table(spark, tables["execution_entity"], f"{folder}/_distinct_runs")
 
     def publish(item):
         name, build = item
@@ -73,7 +103,7 @@ def dashboard_refresh(
 
     # independent reports are submitted side by side so their small stages share the cluster
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        entries = list(pool.map(publish, dashboard_reports(tables, as_of).items()))
+        entries = list(pool.map(publish, dashboard_reports(tables, as_of, runs).items()))
     manifest = spark.createDataFrame(entries, "report string, path string, rows bigint").withColumn(
         "as_of", F.lit(to_instant(as_of)) if as_of is not None else F.current_timestamp()
     )

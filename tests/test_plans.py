@@ -1,17 +1,20 @@
-"""Physical plan checks: reports stay in the JVM, prune the payload and avoid theta joins."""
+"""Physical plan checks: reports stay in the JVM, prune the payload and avoid theta joins; the refresh shares one copy removal."""
 
 from __future__ import annotations
 
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowmetrics import jobs
+from flowmetrics.sources.tables import load_table
 
 #: Jobs whose results need the run payload column.
 READS_PAYLOAD = {
     "payload_size",
     "error_message_summary",
+    "error_message_trend",
     "failing_nodes",
     "data_retention_candidates",
     "load_run_table",
@@ -64,3 +67,31 @@ def test_report_plan(spark, sf001, name):
 def test_filters_reach_the_scan(spark, sf001):
     plan = _plan(jobs.top_workflows(spark, sf001))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(startedAt", plan)
+
+
+def test_distinct_run_table_drops_copies_without_an_exchange(spark, sf001, scratch):
+    from flowmetrics.operators.runs import distinct_runs
+    from flowmetrics.plans import refresh
+
+    raw = load_table(spark, "execution_entity", root=sf001)
+    runs = refresh.distinct_run_table(spark, raw, f"{scratch}/runs", buckets=4)
+    assert "data" not in runs.columns
+    assert runs.count() == raw.select("id").distinct().count() == runs.select("id").distinct().count()
+    plan = _plan(distinct_runs(runs, ["workflowId", "finished"], F.col("startedAt") >= F.lit("2024-05-01")))
+    assert "Exchange" not in plan and "Bucketed: true" in plan
+
+
+def test_refresh_publishes_the_reports_as_computed_over_raw_tables(spark, sf001, scratch):
+    from flowmetrics.functions.columns import REPORT_AS_OF
+    from flowmetrics.plans import refresh
+    from flowmetrics.schemas import OPERATIONAL
+    from tests.compare import normalised
+
+    tables = {name: load_table(spark, name, root=sf001) for name in OPERATIONAL}
+    entries = {r.report: r for r in refresh.dashboard_refresh(spark, tables, REPORT_AS_OF, f"{scratch}/out").collect()}
+    direct = refresh.dashboard_reports(tables, REPORT_AS_OF)
+    assert set(entries) == set(direct) and len(direct) == 27
+    for name, build in direct.items():
+        published = spark.read.parquet(entries[name].path).collect()
+        assert entries[name].rows == len(published), name
+        assert normalised(published) == normalised(build().collect()), name
