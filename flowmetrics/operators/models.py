@@ -33,7 +33,7 @@ def run_failure_model(
 
     Inputs are known when a run starts. From the workflow's earlier runs: the outcome of the
     previous run, the smoothed failure share of all earlier runs and their number (running
-    counts computed per day bucket, so a hot workflow is not ordered in one task). From the
+    counts computed per hour bucket, so a hot workflow is not ordered in one task). From the
     training runs: smoothed failure rates per trigger mode and per start hour (one row per
     value, broadcast). A logistic regression combines their log-odds. Runs with a NULL
     ``finished`` flag are not labels but are scored. ``wf`` is accepted for symmetry with the
@@ -59,7 +59,7 @@ def run_failure_model(
     labelled = runs.where((F.col("startedAt") < cut) & F.col("label").isNotNull())
     prior = F.lit(labelled.agg(F.avg("label")).first()[0] or 0.0)
     history = ordered_context(
-        runs, "wf", ["startedAt", "id"], time_bucket("startedAt", 86_400), previous="label", running=["fail01", "has01"]
+        runs, "wf", ["startedAt", "id"], time_bucket("startedAt"), previous="label", running=["fail01", "has01"]
     )
     earlier_fail = F.col("cum_fail01") - F.col("fail01")
     earlier_n = F.col("cum_has01") - F.col("has01")
