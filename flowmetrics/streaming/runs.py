@@ -15,6 +15,7 @@ from flowmetrics.functions.columns import instant
 from flowmetrics.functions.time import utc_date
 from flowmetrics.plans.tables import upsert
 from flowmetrics.schemas import TABLES
+from flowmetrics.sources.files import exists
 from flowmetrics.sources.tables import conform
 
 RUN_COLUMNS = [f.name for f in TABLES["execution_entity"].fields]
@@ -55,6 +56,8 @@ def ingest_runs(
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            if batch.isEmpty() and exists(spark, table):
+                return
             upsert(spark, _latest_per_id(batch), table, ["id"], "start_date")
         finally:
             batch.unpersist()
@@ -95,6 +98,9 @@ def hourly_run_counts(
             F.col("w.start").alias("window_start"), "runs", "failed", utc_date(F.col("w.start")).alias("day")
         ).persist()
         try:
+            # a batch that only advances the watermark changes no window
+            if rows.isEmpty() and exists(spark, table):
+                return
             upsert(spark, rows, table, ["window_start"], "day")
         finally:
             rows.unpersist()
