@@ -2,8 +2,9 @@
 
 Byte-level BPE splits a text before every space that a non-space follows, whatever stands
 around it, so the pieces between those spaces encode independently. Their ids are remembered per
-worker process, up to :data:`REMEMBERED` pieces, which leaves the tokenizer library only new ones.
-Added tokens such as an end-of-text mark cut a text first, as the library does itself.
+worker process, up to :data:`REMEMBERED` pieces. New ones go to a rank table made from the same
+vocabulary, which is faster on short strings. Added tokens such as an end-of-text mark cut a text
+first, as the tokenizer library does itself.
 """
 
 from __future__ import annotations
@@ -11,13 +12,16 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
 _IRREGULAR = re.compile(r" \s")
 _PIECE_START = re.compile(r" (?=\S)")
+#: How byte-level BPE splits a text before merging.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,6 +29,27 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _byte_letters() -> dict[str, int]:
+    """Bytes by the letters that stand for them in a byte-level vocabulary: printable ones by
+    themselves, the others in order from U+0100."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def _rank_table(spec: dict):
+    """Encoder by ranks, if the vocabulary numbers its tokens in the order of their merges."""
+    from tiktoken import Encoding
+
+    vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
+    made = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in merges]
+    if made != sorted(made) or (made and made[0] < 256) or spec["pre_tokenizer"].get("use_regex") is False:
+        return None
+    letters, added = _byte_letters(), {t["content"] for t in spec["added_tokens"]}
+    ranks = {bytes(map(letters.__getitem__, t)): i for t, i in vocab.items() if t not in added}
+    return Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class _Pieces(dict):
     """Ids of pieces as little-endian uint32 bytes, encoded when first asked for."""
 
@@ -64,7 +89,9 @@ class Encoder:
         )
         if words := [t["content"] for t in spec["added_tokens"]]:
             self.added = re.compile("(" + "|".join(map(re.escape, words)) + ")")
-        self._first, self._next = _Pieces(self._library, ""), _Pieces(self._library, " ")
+        ranks = _rank_table(spec) if self._by_piece else None
+        new = (lambda piece: array("I", ranks(piece)).tobytes()) if ranks else self._library
+        self._first, self._next = _Pieces(new, ""), _Pieces(new, " ")
 
     def _library(self, text: str) -> bytes:
         if hasattr(self._model, "encode_batch"):
@@ -78,7 +105,8 @@ class Encoder:
         if not self._by_piece:
             return self._library(text)
         if self.added and self.added.search(text):
-            return b"".join(self._plain(part) for part in self.added.split(text) if part)
+            parts = self.added.split(text)  # every second one is an added token
+            return b"".join((self._library if i % 2 else self._plain)(x) for i, x in enumerate(parts) if x)
         return self._plain(text)
 
     def _plain(self, text: str) -> bytes:
