@@ -1,7 +1,8 @@
 """Schemas of the JSON documents held in text columns, and row-local parsers over them.
 
 Documents are parsed schema-on-read with ``from_json``; malformed or missing text parses to
-NULL, and a bare JSON object read against an array schema becomes a one-element array.
+NULL, text after the document's end included. Lists of nodes are split into the texts of their
+elements first, so that an element of another shape does not spoil the rest.
 Everything here is a per-row expression: flattening a workflow document never shuffles.
 """
 
@@ -23,13 +24,12 @@ NODE = T.StructType(
         T.StructField("typeVersion", T.DoubleType()),
         T.StructField("position", T.ArrayType(T.DoubleType())),
         T.StructField("parameters", T.StringType()),
-        T.StructField("credentials", T.MapType(T.StringType(), CREDENTIAL_REF)),
+        T.StructField("credentials", T.MapType(T.StringType(), T.StringType())),
         T.StructField("webhookId", T.StringType()),
     ]
 )
 
-#: ``workflow_entity.nodes``: an array of nodes.
-NODES = T.ArrayType(NODE)
+_TEXTS = T.ArrayType(T.StringType())
 
 TARGET = T.StructType(
     [
@@ -44,41 +44,39 @@ CONNECTIONS = T.MapType(
     T.StringType(), T.MapType(T.StringType(), T.ArrayType(T.ArrayType(TARGET)))
 )
 
-#: Error fields of a run payload.
-RUN_ERROR = T.StructType(
-    [
-        T.StructField(
-            "resultData",
-            T.StructType(
-                [
-                    T.StructField(
-                        "error",
-                        T.StructType(
-                            [
-                                T.StructField("message", T.StringType()),
-                                T.StructField("node", T.StringType()),
-                            ]
-                        ),
-                    )
-                ]
-            ),
-        )
-    ]
-)
-
-
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def json_document(text) -> Column:
+    """The text of the one JSON document that ``text`` holds; NULL if it is anything else."""
+    found = F.from_json(F.concat(F.lit("["), _c(text), F.lit("]")), _TEXTS)
+    return F.when(F.size(found) == 1, found[0])
+
+
+def node_texts(col="nodes") -> Column:
+    """JSON text of every element of a nodes document; a bare object is its only element."""
+    document = json_document(col)
+    return F.when(F.startswith(document, F.lit("{")), F.array(document)).otherwise(F.from_json(document, _TEXTS))
+
+
 def parse_nodes(col="nodes") -> Column:
-    """``array<node>`` of a nodes document; NULL for NULL or invalid text."""
-    return F.from_json(_c(col), NODES)
+    """``array<node>`` of a nodes document; NULL for NULL or invalid text.
+
+    An element that is not an object is a NULL node. ``credentials`` maps every slot to its
+    ``id`` and ``name``, to NULL where the slot holds no object.
+    """
+    nodes = F.transform(node_texts(col), lambda text: F.from_json(text, NODE))
+
+    def slots(node: Column) -> Column:
+        return F.transform_values(node["credentials"], lambda _, ref: F.from_json(ref, CREDENTIAL_REF))
+
+    return F.transform(nodes, lambda node: node.withField("credentials", slots(node)))
 
 
 def node_count(col="nodes") -> Column:
     """Number of nodes; NULL when the text is NULL or invalid, 1 for a bare object."""
-    return F.array_size(parse_nodes(col))
+    return F.array_size(node_texts(col))
 
 
 def parse_connections(col="connections") -> Column:
@@ -105,6 +103,14 @@ def edge_array(conn_col: str = "conn") -> Column:
     return F.expr(_EDGE_SQL.format(conn=conn_col))
 
 
+def run_error_text(field: str) -> Column:
+    """String at ``resultData.error.<field>`` of a run's ``data``, NULL if it is anything else.
+
+    Only the error is parsed into a variant, whose size is limited; payloads can be larger.
+    """
+    return json_string_at(F.get_json_object("data", "$.resultData.error"), f"$.{field}")
+
+
 def json_string_at(text, path: str) -> Column:
     """The value at ``path`` when it is a JSON string, else NULL (numbers are not strings)."""
     v = F.try_parse_json(_c(text))
@@ -122,7 +128,5 @@ def json_boolean_at(text, path: str) -> Column:
 
 
 def is_json_object(text) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.coalesce(
-        F.schema_of_variant(F.try_parse_json(_c(text))).startswith("OBJECT"), F.lit(False)
-    )
+    """True when the text is one JSON object and nothing else."""
+    return F.coalesce(F.startswith(json_document(text), F.lit("{")), F.lit(False))

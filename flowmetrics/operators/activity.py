@@ -22,7 +22,7 @@ from flowmetrics.functions.columns import (
     shifted,
     succeeded,
 )
-from flowmetrics.functions.json import node_count
+from flowmetrics.functions.json import node_count, run_error_text
 from flowmetrics.functions.ranks import nearest_rank
 from flowmetrics.functions.sequences import ordered_context, time_bucket
 from flowmetrics.functions.time import utc_date, utc_month_start, whole_units_between
@@ -478,15 +478,9 @@ def failing_nodes(ex: DataFrame, wf: DataFrame, as_of=None, days: int = 30) -> D
 
     The node type is that of the first node (lowest index) bearing the name in the workflow.
     """
-    v = F.try_parse_json(F.col("data"))
-    path = "$.resultData.error.node"
-    node = F.when(
-        F.schema_of_variant(F.try_variant_get(v, path, "variant")) == "STRING",
-        F.try_variant_get(v, path, "string"),
-    )
     runs = (
         ex.where(failed() & recent(as_of, days) & F.col("data").isNotNull())
-        .select("id", "workflowId", node.alias("node_name"))
+        .select("id", "workflowId", run_error_text("node").alias("node_name"))
         .where(F.col("node_name").isNotNull())
         .dropDuplicates(["id"])
     )

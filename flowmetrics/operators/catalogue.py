@@ -12,84 +12,76 @@ from flowmetrics.functions.time import utc_month_start, whole_units_between
 from flowmetrics.operators.documents import credential_slots
 from flowmetrics.operators.runs import distinct_runs
 
-#: Credentials without any alphanumeric literal are matched by a broadcast nested-loop LIKE;
-#: more than this many of them is refused rather than planned as an unbounded theta join.
-MAX_SEEDLESS_CREDENTIALS = 10_000
+#: Runs of letters and digits, and of what stands between them.
+_RUNS = ("[A-Za-z0-9]+", "[^A-Za-z0-9]+")
 
-_ALNUM = "[A-Za-z0-9]+"
+
+def _mentions(text, cred_id):
+    """``text`` LIKE ``%id%``: only ``_`` and ``%`` of an id are special, a backslash is not."""
+    return F.like(text, F.concat(F.lit("%"), F.replace(cred_id, F.lit("\\"), F.lit("\\\\")), F.lit("%")))
+
+
+def _longest(runs):
+    return F.aggregate(runs, F.lit(""), lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc))
 
 
 def _substring_hits(cred: DataFrame, wf: DataFrame) -> DataFrame:
     """(credential id, workflow id) pairs where the nodes text matches ``LIKE '%' || id || '%'``.
 
-    Linear, shuffle-based matching instead of a credentials-times-workflows theta join:
-    every alphanumeric run of a credential id is a literal of its LIKE pattern, and a literal
-    alphanumeric string can only occur inside one maximal alphanumeric token of the text. The
-    id's longest such run (its seed) is equi-joined with the same-length substrings of the
-    text's tokens. Ids that are wholly alphanumeric match exactly there; other ids are then
-    checked with LIKE on the few candidate pairs only.
+    Linear, shuffle-based matching instead of a credentials-times-workflows theta join: the
+    longest alphanumeric run of an id is a literal of its LIKE pattern, and can only occur inside
+    one maximal alphanumeric run of the text. It is equi-joined with the same-length substrings of
+    those runs. An id without letters or digits is joined by its longest run of other literals in
+    the same way. Wholly alphanumeric ids match exactly there; others are then checked with LIKE
+    on the candidate pairs only. Ids of wildcards alone are left to :func:`_wildcard_counts`.
     """
     ids = cred.select(F.col("id").alias("cred_id")).distinct()
-    seeds = ids.select(
-        "cred_id",
-        F.aggregate(
-            F.regexp_extract_all(F.col("cred_id"), F.lit(_ALNUM), 0),
-            F.lit(""),
-            lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc),
-        ).alias("seed"),
-        F.col("cred_id").rlike(f"^{_ALNUM}$").alias("plain"),
+    texts = wf.where(F.col("nodes").isNotNull()).select(F.col("id").alias("workflow_id"), "nodes")
+    plain = F.col("cred_id").rlike("^[A-Za-z0-9]+$")
+    alnum = _longest(F.regexp_extract_all("cred_id", F.lit(_RUNS[0]), 0))
+    other = _longest(F.regexp_extract_all("cred_id", F.lit("[^%_]+"), 0))
+    seeds = (
+        ids.select("cred_id", plain.alias("plain"), (F.length(alnum) == 0).cast("int").alias("kind"),
+                   F.when(F.length(alnum) > 0, alnum).otherwise(other).alias("seed"))
+        .where(F.length("seed") > 0)
     )
-    seeded = seeds.where(F.length("seed") > 0)
-    # distinct seed lengths: at most the longest id's length, a handful of integers
-    lengths = sorted(r[0] for r in seeded.select(F.length("seed")).distinct().collect())
-    hits = []
-    if lengths:
-        tokens = wf.where(F.col("nodes").isNotNull()).select(
-            F.col("id").alias("workflow_id"),
-            F.explode(F.array_distinct(F.regexp_extract_all(F.col("nodes"), F.lit(_ALNUM), 0))).alias("tok"),
+    # at most the lengths up to that of the longest id
+    lengths = seeds.select("kind", F.length("seed").alias("n")).distinct().collect()
+    hits = seeds.select("cred_id", F.lit("").alias("workflow_id")).limit(0)
+    for kind, runs in enumerate(_RUNS):
+        sizes = sorted(r.n for r in lengths if r.kind == kind)
+        if not sizes:
+            continue
+        tokens = texts.select(
+            "workflow_id", F.explode(F.array_distinct(F.regexp_extract_all("nodes", F.lit(runs), 0))).alias("run")
         )
-        def cut(size):
-            return lambda p: F.substring(F.col("tok"), p, F.lit(size))
-
-        grams = []
-        for size in lengths:
-            starts = F.sequence(F.lit(1), F.length("tok") - F.lit(size - 1))
-            grams.append(
-                F.when(F.length("tok") >= size, F.transform(starts, cut(size))).otherwise(
-                    F.array().cast("array<string>")
-                )
-            )
-        seq = grams[0] if len(grams) == 1 else F.concat(*grams)
-        gram_rows = tokens.select("workflow_id", F.explode(seq).alias("seed")).distinct()
-        cand = gram_rows.join(seeded, "seed", "inner").select("cred_id", "workflow_id", "plain")
-        hits.append(cand.where(F.col("plain")).select("cred_id", "workflow_id"))
-        texts = wf.select(F.col("id").alias("workflow_id"), "nodes")
-        hits.append(
-            cand.where(~F.col("plain"))
-            .join(texts, "workflow_id", "inner")
-            .where(F.like(F.col("nodes"), F.concat(F.lit("%"), F.col("cred_id"), F.lit("%"))))
-            .select("cred_id", "workflow_id")
-        )
-    seedless = seeds.where(F.length("seed") == 0).select("cred_id")
-    n_seedless = seedless.count()
-    if n_seedless:
-        if n_seedless > MAX_SEEDLESS_CREDENTIALS:
-            raise ValueError(
-                f"{n_seedless} credential ids have no alphanumeric character; "
-                "substring matching them would need an unbounded theta join"
-            )
-        texts = wf.where(F.col("nodes").isNotNull()).select(F.col("id").alias("workflow_id"), "nodes")
-        hits.append(
-            texts.join(
-                F.broadcast(seedless),
-                F.like(F.col("nodes"), F.concat(F.lit("%"), F.col("cred_id"), F.lit("%"))),
-                "inner",
-            ).select("cred_id", "workflow_id")
-        )
-    out = hits[0]
-    for h in hits[1:]:
-        out = out.unionByName(h)
-    return out.distinct()
+
+        def cuts(size):
+            starts = F.sequence(F.lit(1), F.length("run") - F.lit(size - 1))
+            parts = F.transform(starts, lambda at: F.substring(F.col("run"), at, F.lit(size)))
+            return F.when(F.length("run") >= size, parts).otherwise(F.array().cast("array<string>"))
+
+        grams = tokens.select("workflow_id", F.explode(F.concat(*map(cuts, sizes))).alias("seed"))
+        # the join comes first, so that only matching substrings are shuffled to drop repeats
+        pairs = grams.join(seeds.where(F.col("kind") == kind), "seed").select("cred_id", "workflow_id", "plain").distinct()
+        checked = pairs.where(~F.col("plain")).join(texts, "workflow_id").where(_mentions(F.col("nodes"), F.col("cred_id")))
+        hits = hits.union(pairs.where("plain").select("cred_id", "workflow_id")).union(checked.select("cred_id", "workflow_id"))
+    return hits
+
+
+def _wildcard_counts(cred: DataFrame, wf: DataFrame) -> DataFrame:
+    """Workflows per credential id made of ``_`` and ``%`` alone: those of at least that many ``_``."""
+    wild = cred.where(F.col("id").rlike("^[%_]*$")).select(
+        F.col("id").alias("cred_id"), F.length(F.replace("id", F.lit("%"), F.lit(""))).alias("least")).distinct()
+    least = sorted(r[0] for r in wild.select("least").distinct().collect())
+    if not least:
+        return wild.select("cred_id", F.lit(0).cast("bigint").alias("workflows_using"))
+    by_least = wf.agg(F.map_from_arrays(
+        F.array(*map(F.lit, least)),
+        F.array(*[F.countDistinct(F.when(F.length("nodes") >= n, F.col("id"))) for n in least]),
+    ).alias("counts"))
+    counts = by_least.select(F.explode("counts").alias("least", "workflows_using"))
+    return wild.join(counts, "least").select("cred_id", "workflows_using")
 
 
 def credential_usage(cred: DataFrame, wf: DataFrame, match: str = "substring") -> DataFrame:
@@ -107,6 +99,7 @@ def credential_usage(cred: DataFrame, wf: DataFrame, match: str = "substring") -
             _substring_hits(cred, wf)
             .groupBy("cred_id")
             .agg(F.count(F.lit(1)).alias("workflows_using"))
+            .union(_wildcard_counts(cred, wf))
         )
     return (
         cred.select(F.col("id").alias("cred_id"), "name", "type", "createdAt", "updatedAt")

@@ -22,6 +22,7 @@ from flowmetrics.functions.columns import (
     not_succeeded,
     succeeded,
 )
+from flowmetrics.functions.json import run_error_text
 from flowmetrics.functions.text import squash_lower
 from flowmetrics.functions.time import iso_weekday, utc_date, utc_hour, whole_units_between
 from flowmetrics.operators.runs import distinct_runs, workflow_names
@@ -243,14 +244,9 @@ def _failed_with_message(ex: DataFrame, as_of, days: int) -> DataFrame:
     The payload is parsed before copies are dropped, so only the short message travels
     through the shuffle.
     """
-    v = F.try_parse_json(F.col("data"))
-    msg = F.when(
-        F.schema_of_variant(F.try_variant_get(v, "$.resultData.error.message", "variant")) == "STRING",
-        F.try_variant_get(v, "$.resultData.error.message", "string"),
-    )
     return (
         ex.where(failed() & recent(as_of, days) & F.col("data").isNotNull())
-        .select("id", "workflowId", "startedAt", msg.alias("raw"))
+        .select("id", "workflowId", "startedAt", run_error_text("message").alias("raw"))
         .where(F.col("raw").isNotNull())
         .dropDuplicates(["id"])
     )

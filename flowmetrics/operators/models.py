@@ -106,10 +106,10 @@ def run_failure_model(
     return out.select("id", vector_to_array("probability")[1].alias("failure_probability"))
 
 
-def workflow_clusters(wf: DataFrame, k: int = 6, seed: int = 7, vocabulary: int = 200) -> DataFrame:
+def workflow_clusters(wf: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Group workflows into ``k`` structural families by their node-type make-up.
 
-    Each workflow is a vector of node-type counts (the ``vocabulary`` most common types),
+    Each workflow is a vector of node-type counts (every type that occurs),
     scaled to unit length, clustered with k-means. Every workflow gets a row; ``family`` names
     the cluster by its three heaviest types.
     """
@@ -122,9 +122,10 @@ def workflow_clusters(wf: DataFrame, k: int = 6, seed: int = 7, vocabulary: int
             F.array().cast("array<string>"),
         ).alias("types"),
     )
+    vocabulary = types.select(F.explode("types").alias("t")).agg(F.countDistinct("t")).first()[0]
     fitted = Pipeline(
         stages=[
-            CountVectorizer(inputCol="types", outputCol="counts", vocabSize=vocabulary, minDF=1.0),
+            CountVectorizer(inputCol="types", outputCol="counts", vocabSize=max(1, vocabulary), minDF=1.0),
             Normalizer(inputCol="counts", outputCol="features", p=2.0),
             KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed),
         ]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowmetrics.functions.columns import duration_seconds, failed, flag_count, succeeded
 from flowmetrics.functions.time import utc_date
 from flowmetrics.operators.runs import distinct_runs
-from flowmetrics.plans.tables import overwrite_partitions
+from flowmetrics.plans.tables import empty_partitions, overwrite_partitions
 
 
 def daily_workflow_rollup(ex: DataFrame, days: list | None = None) -> DataFrame:
@@ -37,6 +37,18 @@ def daily_workflow_rollup(ex: DataFrame, days: list | None = None) -> DataFrame:
     )
 
 
-def write_daily_rollup(rollup: DataFrame, path: str) -> None:
-    """Store the rollup partitioned by ``day``, replacing only the days it holds."""
-    overwrite_partitions(rollup, path, "day")
+def write_daily_rollup(rollup: DataFrame, path: str, days: list | None = None) -> None:
+    """Store the rollup partitioned by ``day``, replacing only the days that were recomputed.
+
+    ``days`` are those days, as given to :func:`daily_workflow_rollup`; one without runs any more
+    loses its stored rows. Without ``days`` the rollup covers all runs, and stored days that it does not hold
+    are emptied likewise.
+    """
+    # few large files: a day's rows go to a few tasks, however many workflows it has
+    spread = F.pmod(F.xxhash64("workflowId"), F.lit(4))
+    overwrite_partitions(rollup.repartition("day", spread), path, "day")
+    stored = rollup.sparkSession.read.parquet(path).select(F.col("day").cast("date")).distinct()
+    held = {r.day for r in rollup.select("day").distinct().collect()}
+    wanted = None if days is None else {_dt.date.fromisoformat(str(d)) for d in days}
+    gone = [r.day for r in stored.collect() if r.day not in held and (wanted is None or r.day in wanted)]
+    empty_partitions(rollup, path, "day", gone)

@@ -31,11 +31,23 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     )
 
 
+def empty_partitions(df: DataFrame, path: str, partition_by: str, values) -> None:
+    """Overwrite the partitions of ``path`` for ``values`` (dates or NULL) with no rows.
+
+    An overwrite by partition cannot express this: it leaves partitions alone that get no rows.
+    """
+    for value in values:
+        folder = f"{path}/{partition_by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        if exists(df.sparkSession, folder):
+            df.drop(partition_by).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def upsert(spark: SparkSession, changes: DataFrame, path: str, key: list[str], partition_by: str) -> None:
     """Merge ``changes`` (at most one row per key) into the table at ``path``, by ``key``.
 
-    A changed key's old row is removed from whatever partition held it, and only the
-    partitions holding old or new rows are rewritten. The set of touched partitions is
+    A changed key's old row is removed from whatever partition held it, also from one that it
+    leaves empty, and only the partitions holding old or new rows are rewritten. A repeated
+    merge after a crash finishes what the first one left. The set of touched partitions is
     collected to the driver: it is bounded by the partition values one change set spans.
     """
     if not exists(spark, path):
@@ -52,3 +64,5 @@ def upsert(spark: SparkSession, changes: DataFrame, path: str, key: list[str], p
     kept = current.where(in_touched).join(keys, key, "left_anti")
     merged = kept.unionByName(changes.select(*current.columns)).checkpoint(eager=True)
     overwrite_partitions(merged, path, partition_by)
+    left = {r[0] for r in merged.select(partition_by).distinct().collect()}
+    empty_partitions(merged, path, partition_by, [v for v in touched if v not in left])

@@ -12,11 +12,11 @@ class MissingColumnError(ValueError):
     """A source table lacks a column of the fixed schema."""
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
+def conform(df: DataFrame, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Select exactly the columns of table ``name``, each cast to its type.
 
     A missing column raises :class:`MissingColumnError` instead of becoming NULL; extra columns
-    are dropped. ``timestamp_ntz`` columns are read as UTC instants.
+    are dropped, but for those in ``keep``. ``timestamp_ntz`` columns are read as UTC instants.
     """
     schema = TABLES[name]
     present = {f.name: f.dataType for f in df.schema.fields}
@@ -30,7 +30,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
             # wall-clock UTC -> session wall clock -> instant
             col = F.convert_timezone(F.lit("UTC"), F.current_timezone(), col).cast("timestamp")
         cols.append(col.cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def table_path(root: str, name: str) -> str:

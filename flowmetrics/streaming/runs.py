@@ -18,6 +18,8 @@ from flowmetrics.schemas import TABLES
 from flowmetrics.sources.files import exists
 from flowmetrics.sources.tables import conform
 
+#: When a row arrived: time and path of its file, and its place there.
+ARRIVAL = "_arrival"
 RUN_COLUMNS = [f.name for f in TABLES["execution_entity"].fields]
 
 
@@ -30,13 +32,14 @@ def run_extract_stream(
         reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.parquet(source), "execution_entity")
+    # read with the rows: a stored batch no longer knows its files
+    arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    return conform(reader.parquet(source).withColumn(ARRIVAL, arrival), "execution_entity", keep=(ARRIVAL,))
 
 
 def _latest_per_id(batch: DataFrame) -> DataFrame:
-    """The last arriving row of each id in one micro-batch (arrival = file then row order)."""
-    ordered = batch.withColumn("_seq", F.struct(F.input_file_name(), F.monotonically_increasing_id()))
-    latest = ordered.groupBy("id").agg(F.max_by(F.struct(*RUN_COLUMNS), F.col("_seq")).alias("r"))
+    """The last arriving row of each id in one micro-batch."""
+    latest = batch.groupBy("id").agg(F.max_by(F.struct(*RUN_COLUMNS), F.col(ARRIVAL)).alias("r"))
     return latest.select("r.*").withColumn("start_date", utc_date("startedAt"))
 
 
