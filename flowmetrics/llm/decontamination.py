@@ -7,7 +7,6 @@ lies between. All phrases are searched together, and the word spans they occupy
 
 from __future__ import annotations
 
-import re
 from itertools import repeat
 
 import numpy as np
@@ -109,7 +108,7 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 _HIT = "struct<start:long,end:long>"
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _hits(phrases, shard_words: int):
@@ -181,25 +180,18 @@ def merge_spans(spans: Column) -> Column:
 
 def cut_words(text: Column, spans: Column) -> Column:
     """Whole texts without the words of ``spans`` and what stands between them."""
+    parts = F.arrays_zip(
+        F.split(text, _WORD, -1).alias("gap"), F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)).alias("word")
+    )
 
-    def run(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        out = []
-        for text, spans in zip(texts, cuts):
-            text, spans = text.as_py(), spans.as_py()
-            if text and spans:
-                places = [m.span() for m in _WORD.finditer(text.translate(_ASCII_LOWER))]
-                at, kept = 0, []
-                for s in spans:
-                    kept.append(text[at : places[s["start"]][0]])
-                    at = places[s["end"] - 1][1]
-                text = "".join([*kept, text[at:]])
-            out.append(text)
-        return pa.array(out, pa.string())
-
-    return F.arrow_udf(run, "string")(text, spans)
-
+    def keep(part: Column, i: Column) -> Column:
+        gap = F.exists(spans, lambda s: (i > s["start"]) & (i < s["end"]))
+        word = F.exists(spans, lambda s: (i >= s["start"]) & (i < s["end"]))
+        return F.concat(
+            F.when(gap, "").otherwise(part["gap"]), F.when(word, "").otherwise(F.coalesce(part["word"], F.lit("")))
+        )
 
-_ASCII_LOWER = {c: c + 32 for c in range(65, 91)}
+    return F.when(F.size(spans) > 0, F.array_join(F.transform(parts, keep), "")).otherwise(text)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ SIMILARITY = 75  # per cent
 COORDINATES, AGREE = 24, 9
 PREFIX = COORDINATES - AGREE + 1
 BLOCK = 1024
-_REMEMBERED = 500_000
+_REMEMBERED = 250_000
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _ODD = (np.random.default_rng(5).integers(1, 2**63, (2, COORDINATES), np.uint64) << np.uint64(1)) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)

@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 
-REMEMBERED = 1_200_000
+REMEMBERED = 700_000
 _IRREGULAR = re.compile(r" \s")
 _PIECE_START = re.compile(r" (?=\S)")
 #: How byte-level BPE splits a text before merging.
