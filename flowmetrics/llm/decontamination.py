@@ -131,7 +131,8 @@ def _hits(phrases, shard_words: int):
         search(shard)
         return pa.array(out, kind)
 
-    return F.arrow_udf(run, f"n_words long, spans array<{_HIT}>, items array<string>")
+    found = F.arrow_udf(run, f"n_words long, spans array<{_HIT}>, items array<string>")
+    return found.asNondeterministic()  # else a filter on the result would have every text searched twice
 
 
 def find_benchmark(

@@ -103,7 +103,9 @@ def language(
             [pa.array([row[i] for row in out], kind) for i, kind in enumerate(kinds)], list(names)
         )
 
-    return F.arrow_udf(classify, "lang_pred string, score double, accepted boolean")(text)
+    found = F.arrow_udf(classify, "lang_pred string, score double, accepted boolean")
+    # else a filter on the result would have every text compressed twice
+    return found.asNondeterministic()(text)
 
 
 def identify_language(docs: DataFrame, content: dict[str, bytes], **options) -> DataFrame:
