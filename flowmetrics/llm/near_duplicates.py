@@ -205,7 +205,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")
     )
     nodes = nodes.checkpoint()
-    copies = known.join(nodes.select("print", "node"), "print").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
+    named = known.join(nodes.select("print", "node"), "print").select("doc_id", "node").checkpoint()
+    ids = named.groupBy("doc_id").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    # only an id with several texts ties sets together; copies take no part in the search below
+    several = ids.where("node < last").select("doc_id", F.col("node").alias("b"))
+    tied = named.join(several, "doc_id").select(F.col("node").alias("a"), "b")
 
     post = F.arrow_udf(_post, "array<bigint>")
     postings = nodes.select("node", "print", F.explode(post("signature")).alias("key"))
@@ -233,9 +237,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .repartition("group").sortWithinPartitions("group")
         .mapInArrow(_confirmed, "a long, b long")
     )
-    components = connected_components(links.union(copies))
+    components = connected_components(links.union(tied))
+    found = ids.join(components, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component"))
     own_name = F.coalesce("component", "doc_id")
-    return rows.join(components, rows["doc_id"] == components["node"], "left").select(
+    return rows.join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", own_name.alias("component_id"),
         F.coalesce(F.col("doc_id") == own_name, F.lit(True)).alias("kept"),
     )
