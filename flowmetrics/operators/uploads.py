@@ -7,7 +7,7 @@ Spark expressions; landing writes bytes from the executors, the only Python on t
 from __future__ import annotations
 
 import hashlib
-import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,26 +110,37 @@ def target_paths(submissions: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def _file_system(root: str):
+    """File system of a fully qualified ``root`` and the root's path in it."""
+    from pyarrow import fs as pafs
+
+    if root.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + root[len("file:") :].lstrip("/")
+    return pafs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", root))
+
+
 def file_writer(root: str):
     """A ``mapInPandas`` function writing each landed row's bytes to ``root/target_path``.
 
-    Writes go to a unique temporary name beside the target and are renamed into place, so a
-    retried task never leaves a partial file; an existing target is left unchanged.
+    ``root`` is fully qualified. Writes go to a unique temporary name beside the target and are
+    renamed into place, so a retried task never leaves a partial file. An existing target is left
+    unchanged; where it holds other bytes, the row comes back with ``landed`` false.
     """
 
     def write(batches):
         from pyarrow import fs as pafs
 
-        if "://" in root:
-            filesystem, base = pafs.FileSystem.from_uri(root)
-        else:
-            filesystem, base = pafs.LocalFileSystem(), os.path.abspath(root)
+        filesystem, base = _file_system(root)
         for pdf in batches:
+            landed = []
             for row in pdf.itertuples(index=False):
+                landed.append(bool(row.landed))
                 if not row.landed:
                     continue
                 dest = f"{base}/{row.target_path}"
                 if filesystem.get_file_info(dest).type != pafs.FileType.NotFound:
+                    with filesystem.open_input_stream(dest, compression=None) as there:
+                        landed[-1] = hashlib.sha256(there.read()).hexdigest() == row.sha256
                     continue
                 filesystem.create_dir(dest.rsplit("/", 1)[0], recursive=True)
                 tmp = f"{dest}.part-{uuid.uuid4().hex}"
@@ -139,23 +150,41 @@ def file_writer(root: str):
                 with filesystem.open_output_stream(tmp) as out:
                     out.write(data)
                 filesystem.move(tmp, dest)
-            yield pdf[["submission_id", "target_path", "landed", "length", "sha256"]]
+            yield pdf.assign(landed=landed)[["submission_id", "target_path", "landed", "length", "sha256"]]
 
     return write
 
 
+def file_reader(root: str):
+    """A ``mapInPandas`` function adding ``content``, the bytes at ``root/target_path``, file by file."""
+
+    def read(batches):
+        filesystem, base = _file_system(root)
+        for pdf in batches:
+            for i in range(len(pdf)):
+                row = pdf.iloc[i : i + 1]
+                with filesystem.open_input_stream(f"{base}/{row.target_path.iloc[0]}", compression=None) as there:
+                    yield row.assign(content=[there.read()])
+
+    return read
+
+
 def land_uploaded_files(submissions: DataFrame, files: DataFrame, root: str) -> DataFrame:
     """Write each accepted upload's bytes unchanged under ``root``; return the manifest.
 
-    ``root`` must be reachable from every executor (a shared or object-store path). Unsafe
-    paths are not written and appear with ``landed`` false. Re-running leaves landed files as
+    ``root`` must be reachable from every executor (a shared or object-store path); without a
+    scheme it lies on Spark's default file system. Unsafe paths are not written and appear with
+    ``landed`` false, as do files whose place is taken by other bytes. Re-running leaves landed files as
     they are. The write happens when the returned DataFrame is computed: persist or save it once.
     """
     rows = target_paths(submissions, files).drop("file_name")
     schema = "submission_id string, target_path string, landed boolean, length bigint, sha256 string"
-    return rows.mapInPandas(file_writer(root), schema)
+    return rows.mapInPandas(file_writer(qualified(rows.sparkSession, root)), schema)
 
 
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+)?'
+_FIVE_FIELDS = rf"^{_FIELD}(?:,{_FIELD}){{4}}$"
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _LINE_FIELDS = "order_id string, customer_ref string, order_date string, amount string, currency string"
 
 
@@ -163,23 +192,21 @@ def parse_order_lines(files: DataFrame) -> DataFrame:
     """Order rows of CSV file contents (``submission_id, file_name, content``), one per non-empty line.
 
     UTF-8 text, an optional byte-order mark, LF or CRLF line ends, a header line, fields
-    optionally double-quoted with commas inside. A line with other than five fields, or a
-    field not of its type, yields NULL fields and its raw text in ``corrupt_record``.
+    optionally double-quoted with commas inside. A line with other than five fields or a quote left
+    open, or a field not of its type, yields NULL fields and its raw text in ``corrupt_record``.
     """
     text = F.regexp_replace(F.decode(F.col("content"), "UTF-8"), "^\ufeff", "")
     lines = files.select("submission_id", "file_name", F.posexplode(F.split(text, "\r?\n")).alias("pos", "line"))
     body = lines.where((F.col("pos") > 0) & (F.col("line") != ""))
-    unquoted = F.regexp_replace(F.col("line"), r'"(?:[^"]|"")*"', "")
-    n_fields = F.length(F.regexp_replace(unquoted, "[^,]", "")) + F.lit(1)
     parsed = F.from_csv(F.col("line"), _LINE_FIELDS, {"escape": '"', "mode": "PERMISSIVE"})
-    staged = body.select("submission_id", "file_name", "line", n_fields.alias("n"), parsed.alias("f"))
+    staged = body.select("submission_id", "file_name", "line", parsed.alias("f"))
     order_id = F.col("f.order_id").try_cast("bigint")
     order_date = F.when(
         F.col("f.order_date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(F.col("f.order_date"), "yyyy-MM-dd")
     )
-    amount = F.col("f.amount").try_cast("double")
+    amount = F.when(F.col("f.amount").rlike(_NUMBER), F.col("f.amount").try_cast("double"))
     bad = (
-        (F.col("n") != 5)
+        ~F.col("line").rlike(_FIVE_FIELDS)
         | (F.col("f.order_id").isNotNull() & order_id.isNull())
         | (F.col("f.order_date").isNotNull() & order_date.isNull())
         | (F.col("f.amount").isNotNull() & amount.isNull())
@@ -203,22 +230,18 @@ def parse_order_lines(files: DataFrame) -> DataFrame:
 def load_uploaded_orders(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
     """Parse the landed order files under ``root`` into typed rows, keeping malformed lines.
 
-    Files are read back from the landing root and matched to the manifest by relative path,
-    which supplies their submission and original name.
+    The manifest names the files, so none is missed for its name and no folder is listed.
     """
-    base = qualified(spark, root)
-    landed = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(f"{base}/csv")
-        .select(F.substring(F.col("path"), len(base) + 2, 1 << 30).alias("target_path"), "content")
-    )
     names = manifest.where(F.col("landed")).select(
         "submission_id",
         "target_path",
         F.expr("substring(target_path, length(submission_id) + 6)").alias("file_name"),
     )
-    files = landed.join(names, "target_path", "inner").select("submission_id", "file_name", "content")
+    # a manifest is small next to its files, so it is dealt out by an explicit count
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = names.repartition(parts, "target_path").mapInPandas(
+        file_reader(qualified(spark, root)), "submission_id string, target_path string, file_name string, content binary"
+    )
     return parse_order_lines(files)
 
 

@@ -1,7 +1,8 @@
 """Recompute the dashboard reports for one as-of time and publish them together.
 
-Every report is written under one refresh folder; the manifest naming them is written last,
-so readers that go through the manifest see either the previous refresh or the whole new one.
+Every refresh writes its reports to a folder of its own, then adds one file to the manifest that
+names them. Readers take the newest refresh from there (:func:`published_reports`): they see the
+previous one or the whole new one, and what they already read stays in place.
 
 Copies of runs are removed once per refresh: the run table, without its payload, is
 deduplicated by ``id`` and written bucketed by ``id`` into the refresh folder. Each report's
@@ -15,6 +16,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,12 @@ from flowmetrics.operators import catalogue as C
 from flowmetrics.operators import executions as E
 from flowmetrics.operators import structure as S
 
+_MANIFEST = "report string, path string, rows bigint, as_of timestamp, refresh string"
+
+
+def _run_table_name(path: str) -> str:
+    return "flowmetrics_runs_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+
 
 def distinct_run_table(spark: SparkSession, ex: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
     """Write the runs of ``ex`` once per id, without the payload, bucketed by id at ``path``.
@@ -35,7 +44,7 @@ def distinct_run_table(spark: SparkSession, ex: DataFrame, path: str, buckets: i
     and the copy removal reuses that single shuffle.
     """
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = "flowmetrics_runs_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+    name = _run_table_name(path)
     runs = ex.drop("data").repartition(n, "id").dropDuplicates(["id"])
     runs.write.bucketBy(n, "id").mode("overwrite").option("path", path).saveAsTable(name)
     return spark.table(name)
@@ -86,26 +95,33 @@ def dashboard_reports(
 def dashboard_refresh(
     spark: SparkSession, tables: dict[str, DataFrame], as_of, out_root: str, parallel: int = 4
 ) -> DataFrame:
-    """Write every dashboard report for ``as_of`` under ``out_root``; return the manifest.
+    """Write every dashboard report for ``as_of`` under ``out_root``; return what was published.
 
-    The manifest (``report, path, rows, as_of``) is written after all reports, at
-    ``out_root/_manifest``, and names the refresh folder the reports live in.
+    Without ``as_of`` all reports take the time at which the refresh starts.
     """
-    stamp = to_instant(as_of).strftime("%Y%m%dT%H%M%S") if as_of is not None else "now"
-    folder = f"{out_root}/refresh={stamp}"
+    started = datetime.now(timezone.utc)
+    as_of = to_instant(as_of) or started
+    refresh = f"{started:%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+    folder = f"{out_root}/refresh={refresh}"
     runs = distinct_run_table(spark, tables["execution_entity"], f"{folder}/_distinct_runs")
 
     def publish(item):
         name, build = item
         path = f"{folder}/{name}"
-        build().write.mode("overwrite").parquet(path)
-        return name, path, spark.read.parquet(path).count()
+        build().write.parquet(path)
+        return name, path, spark.read.parquet(path).count(), as_of, refresh
 
     # independent reports are submitted side by side so their small stages share the cluster
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         entries = list(pool.map(publish, dashboard_reports(tables, as_of, runs).items()))
-    manifest = spark.createDataFrame(entries, "report string, path string, rows bigint").withColumn(
-        "as_of", F.lit(to_instant(as_of)) if as_of is not None else F.current_timestamp()
-    )
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{out_root}/_manifest")
-    return spark.read.parquet(f"{out_root}/_manifest").orderBy("report")
+    spark.sql(f"DROP TABLE {_run_table_name(f'{folder}/_distinct_runs')}")  # its files stay with the refresh
+    manifest = spark.createDataFrame(entries, _MANIFEST)
+    manifest.coalesce(1).write.mode("append").parquet(f"{out_root}/_manifest")
+    return published_reports(spark, out_root)
+
+
+def published_reports(spark: SparkSession, out_root: str) -> DataFrame:
+    """Reports of the newest refresh under ``out_root``: ``report, path, rows, as_of``."""
+    entries = spark.read.schema(_MANIFEST).parquet(f"{out_root}/_manifest")
+    newest = entries.agg(F.max("refresh")).first()[0]
+    return entries.where(F.col("refresh") == newest).drop("refresh").orderBy("report")

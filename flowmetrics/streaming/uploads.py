@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowmetrics.operators.uploads import file_writer, target_paths, validate_uploads
 from flowmetrics.plans.tables import overwrite_partitions
-from flowmetrics.sources.files import exists
+from flowmetrics.sources.files import exists, qualified
 
 MANIFEST = (
     "submission_id string, status string, file_count bigint, target_path string, landed boolean, sha256 string"
@@ -36,7 +36,7 @@ def intake_uploads(
         subs = submissions.join(seen, "submission_id", "inner")
         status = validate_uploads(subs, batch).select("submission_id", "status", "file_count")
         landed = target_paths(subs, batch).drop("file_name").mapInPandas(
-            file_writer(root), "submission_id string, target_path string, landed boolean, length bigint, sha256 string"
+            file_writer(qualified(spark, root)), "submission_id string, target_path string, landed boolean, length bigint, sha256 string"
         )
         rows = status.join(landed.drop("length"), "submission_id", "left").select(
             "submission_id", "status", "file_count", "target_path", "landed", "sha256", F.lit(batch_id).alias("batch")

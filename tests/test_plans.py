@@ -95,3 +95,9 @@ def test_refresh_publishes_the_reports_as_computed_over_raw_tables(spark, sf001,
         published = spark.read.parquet(entries[name].path).collect()
         assert entries[name].rows == len(published), name
         assert normalised(published) == normalised(build().collect()), name
+
+    # a second refresh for the same time leaves what readers of the first one use
+    reading = spark.read.parquet(entries["daily_executions"].path)
+    again = {r.report: r for r in refresh.dashboard_refresh(spark, tables, REPORT_AS_OF, f"{scratch}/out").collect()}
+    assert set(again) == set(entries) and not {r.path for r in again.values()} & {r.path for r in entries.values()}
+    assert reading.count() == entries["daily_executions"].rows == again["daily_executions"].rows

@@ -6,6 +6,8 @@ import datetime as dt
 import hashlib
 import os
 
+from pyspark.sql import functions as F
+
 from flowmetrics.operators import uploads as U
 
 T0 = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
@@ -85,6 +87,32 @@ def test_orders_parse_and_totals(spark, scratch):
     assert totals == {("2024-03-01", "USD"): (1, 1, 10.5), ("2024-03-02", "EUR"): (1, 1, 5.25)}
 
 
+def test_landed_files_keep_their_bytes_and_every_name_is_read(spark, scratch):
+    # made-up order file under a name that file listings take for hidden
+    subs, files = _inputs(spark)
+    mine = files.where("submission_id = 's-ok'").withColumn("file_name", F.lit("_orders.csv"))
+    root = os.path.join(scratch, "landing")
+    manifest = U.land_uploaded_files(subs, mine, root).persist()
+    assert manifest.count() == 1
+    assert {r.order_id for r in U.load_uploaded_orders(spark, root, manifest).collect()} == {None, 2}
+    changed = mine.withColumn("content", F.encode(F.lit("other"), "UTF-8"))
+    assert [r.landed for r in U.land_uploaded_files(subs, changed, root).collect()] == [False]
+    with open(os.path.join(root, "csv/s-ok/_orders.csv"), "rb") as fh:
+        assert fh.read() == MIXED
+
+
+def test_order_lines_with_open_quotes_or_odd_numbers_are_corrupt(spark):
+    # deliberately malformed lines, made up for the test
+    bad = ['1,"C-1,2024-03-01,1.00,EUR', "2,C-2,2024-03-01,5d,EUR", "3,C-3,2024-03-01,NaN,EUR"]
+    good = ['4,"C ""4"", Ltd",2024-03-01,-1.5e2,EUR', '5,C"5,2024-03-01,.5,EUR', "6,,2024-03-01,,"]
+    body = "\n".join(["order_id,customer_ref,order_date,amount,currency", *bad, *good]).encode()
+    files = spark.createDataFrame([("s", "o.csv", bytearray(body))], "submission_id string, file_name string, content binary")
+    rows = U.parse_order_lines(files).collect()
+    assert sorted(r.corrupt_record for r in rows if r.corrupt_record) == bad
+    kept = {r.order_id: (r.customer_ref, r.amount) for r in rows if not r.corrupt_record}
+    assert kept == {4: ('C "4", Ltd', -150.0), 5: ('C"5', 0.5), 6: (None, None)}
+
+
 def test_duplicate_uploads(spark):
     _, files = _inputs(spark)
     dups = U.duplicate_uploads(files).collect()
