@@ -239,7 +239,7 @@ def recently_updated_workflows(wf: DataFrame, ex: DataFrame, as_of=None, days: i
     """The most recently edited workflows, their age at last edit and their recent runs.
 
     The top ``limit`` workflows are chosen first; their ids (at most ``limit`` rows, a proven
-    bound) are broadcast to pick their runs, so no other workflow's runs are aggregated.
+    bound) are broadcast to pick their runs, so no other workflow's runs are shuffled.
     """
     top = (
         wf.where(F.col("updatedAt") > F.col("createdAt"))
@@ -248,7 +248,8 @@ def recently_updated_workflows(wf: DataFrame, ex: DataFrame, as_of=None, days: i
         .limit(limit)
     )
     ids = top.select(F.col("id").alias("workflowId"))
-    runs = distinct_runs(ex, ["workflowId"], recent(as_of, days)).join(F.broadcast(ids), "workflowId", "inner")
+    theirs = ex.where(recent(as_of, days)).join(F.broadcast(ids), "workflowId", "left_semi")
+    runs = distinct_runs(theirs, ["workflowId"])
     per = runs.groupBy(F.col("workflowId").alias("id")).agg(F.count(F.lit(1)).alias("n"))
     return (
         top.join(per, "id", "left")
