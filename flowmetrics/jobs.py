@@ -434,9 +434,10 @@ def load_run_table(spark, root):
 def quarantine_invalid_runs(spark, root):
     ex, wf = _runs(spark, root), _wf(spark, root)
     area = _area(spark, root, "quarantine_invalid_runs")
-    write_table(Q.valid_runs(ex, wf, AS_OF), f"{area}/clean_runs")
     write_table(Q.quarantine_invalid_runs(ex, wf, AS_OF), f"{area}/quarantine")
-    return spark.read.parquet(f"{area}/quarantine")
+    quarantined = spark.read.parquet(f"{area}/quarantine")
+    write_table(Q.valid_runs(ex, quarantined), f"{area}/clean_runs")
+    return quarantined
 
 
 def snapshot_operational_tables(spark, root):

@@ -11,13 +11,13 @@ from flowmetrics.functions.columns import instant
 REASONS = ("missing_workflow", "unknown_workflow", "unknown_status", "future_start", "negative_duration")
 
 
-def run_reasons(ex: DataFrame, wf: DataFrame, as_of=None) -> DataFrame:
-    """``id`` and ``reason`` of every distinct run that breaks a rule.
+def quarantine_invalid_runs(ex: DataFrame, wf: DataFrame, as_of=None) -> DataFrame:
+    """Distinct runs that break a rule, one row each: ``id, workflowId, startedAt, reason``.
 
     Only the narrow rule columns are joined with the workflow ids, never the payload.
     """
     runs = ex.select("id", "workflowId", "finished", "startedAt", "stoppedAt").dropDuplicates(["id"])
-    known = wf.select(F.col("id").alias("workflowId"), F.lit(True).alias("_known"))
+    known = wf.select(F.col("id").alias("workflowId"), F.lit(True).alias("_known")).distinct()
     checked = runs.join(known, "workflowId", "left")
     reason = (
         F.when(F.col("workflowId").isNull(), "missing_workflow")
@@ -29,12 +29,6 @@ def run_reasons(ex: DataFrame, wf: DataFrame, as_of=None) -> DataFrame:
     return checked.select("id", "workflowId", "startedAt", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def quarantine_invalid_runs(ex: DataFrame, wf: DataFrame, as_of=None) -> DataFrame:
-    """Runs set aside, one row each: ``id, workflowId, startedAt, reason``."""
-    return run_reasons(ex, wf, as_of)
-
-
-def valid_runs(ex: DataFrame, wf: DataFrame, as_of=None) -> DataFrame:
-    """Full rows of the distinct runs that pass every rule."""
-    bad = run_reasons(ex, wf, as_of).select("id")
-    return ex.dropDuplicates(["id"]).join(bad, "id", "left_anti")
+def valid_runs(ex: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Full rows of the distinct runs that are not among the ``quarantined`` ones."""
+    return ex.join(quarantined.select("id"), "id", "left_anti").dropDuplicates(["id"])

@@ -191,11 +191,11 @@ _LINE_FIELDS = "order_id string, customer_ref string, order_date string, amount
 def parse_order_lines(files: DataFrame) -> DataFrame:
     """Order rows of CSV file contents (``submission_id, file_name, content``), one per non-empty line.
 
-    UTF-8 text, an optional byte-order mark, LF or CRLF line ends, a header line, fields
+    UTF-8 text (other bytes become replacement characters), an optional byte-order mark, LF or CRLF line ends, a header line, fields
     optionally double-quoted with commas inside. A line with other than five fields or a quote left
     open, or a field not of its type, yields NULL fields and its raw text in ``corrupt_record``.
     """
-    text = F.regexp_replace(F.decode(F.col("content"), "UTF-8"), "^\ufeff", "")
+    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), "^\ufeff", "")
     lines = files.select("submission_id", "file_name", F.posexplode(F.split(text, "\r?\n")).alias("pos", "line"))
     body = lines.where((F.col("pos") > 0) & (F.col("line") != ""))
     parsed = F.from_csv(F.col("line"), _LINE_FIELDS, {"escape": '"', "mode": "PERMISSIVE"})

@@ -11,13 +11,32 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowmetrics.functions.time import utc_date
-from flowmetrics.schemas import OPERATIONAL
+from flowmetrics.schemas import OPERATIONAL, TABLES
 from flowmetrics.sources.tables import conform, load_table
 from flowmetrics.plans.tables import write_table
 
 
+def range_ends_query(table: str, column: str, parts: int) -> str:
+    """SQL for the last value of each of ``parts`` equal ranges of a text column, but for the last range."""
+    tiles = f'SELECT "{column}" AS v, NTILE({parts}) OVER (ORDER BY "{column}") AS tile FROM {table} WHERE "{column}" IS NOT NULL'
+    return f"SELECT tile, MAX(v) AS range_end FROM ({tiles}) t WHERE tile < {parts} GROUP BY tile"
+
+
+def range_predicates(column: str, ends: list[str]) -> list[str]:
+    """WHERE clauses cutting a table at the rising ``ends`` of a text column; each row meets exactly one.
+
+    The database found the ends and compares them, so its own collation orders both.
+    """
+    if not ends:
+        return ["1 = 1"]
+    name, cuts = f'"{column}"', ["'" + e.replace("'", "''") + "'" for e in dict.fromkeys(ends)]
+    between = [f"{name} > {lo} AND {name} <= {hi}" for lo, hi in zip(cuts, cuts[1:])]
+    return [f"{name} <= {cuts[0]} OR {name} IS NULL", *between, f"{name} > {cuts[-1]}"]
+
+
 def read_database_table(
     spark: SparkSession,
     url: str,
@@ -32,10 +51,14 @@ def read_database_table(
     """Read one operational table over JDBC, in parallel, cast to its fixed schema.
 
     A numeric ``partition_column`` splits the read into ``num_partitions`` ranges between
-    ``bounds`` (looked up with one MIN/MAX query when omitted); ``predicates`` gives one WHERE
-    clause per partition instead, for tables keyed by text.
+    ``bounds`` (looked up with one MIN/MAX query when omitted), one of text into ranges with equal
+    numbers of rows; ``predicates`` gives one WHERE clause per partition instead.
     """
     table = f"{schema}.{name}" if schema else name
+    if partition_column and not predicates and isinstance(TABLES[name][partition_column].dataType, T.StringType):
+        q = f"({range_ends_query(table, partition_column, num_partitions)}) e"
+        ends = sorted((r["tile"], r["range_end"]) for r in spark.read.jdbc(url, q, properties=properties).collect())
+        predicates = range_predicates(partition_column, [end for _, end in ends])
     if predicates:
         df = spark.read.jdbc(url, table, predicates=predicates, properties=properties)
     elif partition_column:
@@ -58,11 +81,10 @@ def read_database_table(
 
 
 def jdbc_reader(spark: SparkSession, url: str, properties: dict, schema: str | None = None, num_partitions: int = 8):
-    """A table reader over JDBC: runs are read in parallel id ranges, the smaller tables whole."""
+    """A table reader over JDBC: every table is read in parallel ranges of its first column, an id."""
 
     def read(name: str) -> DataFrame:
-        column = "id" if name == "execution_entity" else None
-        return read_database_table(spark, url, name, properties, schema, column, num_partitions)
+        return read_database_table(spark, url, name, properties, schema, TABLES[name].names[0], num_partitions)
 
     return read
 

@@ -9,16 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowmetrics.sources.files import exists
 
 
+def _gathered(df: DataFrame, partition_by: str) -> DataFrame:
+    """``df`` with the rows of a partition brought together, so that it is written in few files.
+
+    Adaptive execution splits a large partition between tasks again.
+    """
+    return df.hint("rebalance", partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        _gathered(df, partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
@@ -42,6 +51,20 @@ def empty_partitions(df: DataFrame, path: str, partition_by: str, values) -> Non
             df.drop(partition_by).limit(0).write.mode("overwrite").parquet(folder)
 
 
+def _in_range(current: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of ``current`` whose integer keys lie between the smallest and largest of ``changes``.
+
+    Ids that rise with time are close together in a partition, so Parquet's statistics skip
+    all files and row groups outside that range.
+    """
+    whole = [k for k in key if isinstance(changes.schema[k].dataType, T.IntegralType)]
+    if whole:
+        ends = changes.agg(*[F.struct(F.min(k).alias("lo"), F.max(k).alias("hi")).alias(k) for k in whole]).first()
+        for k in whole:
+            current = current.where(F.col(k).between(F.lit(ends[k].lo), F.lit(ends[k].hi)))
+    return current
+
+
 def upsert(spark: SparkSession, changes: DataFrame, path: str, key: list[str], partition_by: str) -> None:
     """Merge ``changes`` (at most one row per key) into the table at ``path``, by ``key``.
 
@@ -55,14 +78,14 @@ def upsert(spark: SparkSession, changes: DataFrame, path: str, key: list[str], p
         return
     current = spark.read.parquet(path)
     keys = changes.select(*key).distinct()
-    old_parts = current.select(*key, partition_by).join(keys, key, "inner").select(partition_by)
+    old_parts = _in_range(current, changes, key).select(*key, partition_by).join(keys, key, "inner").select(partition_by)
     touched = [r[0] for r in old_parts.union(changes.select(partition_by)).distinct().collect()]
     present = [v for v in touched if v is not None]
     in_touched = F.col(partition_by).isin(present) if present else F.lit(False)
     if any(v is None for v in touched):
         in_touched = in_touched | F.col(partition_by).isNull()
     kept = current.where(in_touched).join(keys, key, "left_anti")
-    merged = kept.unionByName(changes.select(*current.columns)).checkpoint(eager=True)
+    merged = _gathered(kept.unionByName(changes.select(*current.columns)), partition_by).checkpoint(eager=True)
     overwrite_partitions(merged, path, partition_by)
     left = {r[0] for r in merged.select(partition_by).distinct().collect()}
     empty_partitions(merged, path, partition_by, [v for v in touched if v not in left])

@@ -57,13 +57,13 @@ def ingest_runs(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        rows = _latest_per_id(batch).persist()
         try:
-            if batch.isEmpty() and exists(spark, table):
+            if rows.isEmpty() and exists(spark, table):
                 return
-            upsert(spark, _latest_per_id(batch), table, ["id"], "start_date")
+            upsert(spark, rows, table, ["id"], "start_date")
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

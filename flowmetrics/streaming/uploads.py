@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +33,13 @@ def intake_uploads(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.DISK_ONLY)  # file bytes are read once
+        try:
+            record(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def record(batch: DataFrame, batch_id: int) -> None:
         seen = batch.select("submission_id").distinct()
         subs = submissions.join(seen, "submission_id", "inner")
         status = validate_uploads(subs, batch).select("submission_id", "status", "file_count")
