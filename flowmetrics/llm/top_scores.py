@@ -188,8 +188,9 @@ def top_scores(
     deep = max(1, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")) // wide)
     cells = sides["c"].drop("block").withColumn("across", F.explode(F.sequence(F.lit(0), F.lit(wide - 1)))) \
         .withColumn("down", F.pmod(F.xxhash64("c_ids"), F.lit(deep)).cast("int"))
-    rank = Window.orderBy("block")
-    numbered = sides["q"].withColumn("across", (F.row_number().over(rank) - 1).cast("int"))
+    # only the numbers of the blocks meet in one task, never their rows
+    rank = (F.row_number().over(Window.orderBy("block")) - 1).cast("int")
+    numbered = sides["q"].join(sides["q"].select("block", rank.alias("across")), "block")
 
     def meet(state: DataFrame | None) -> DataFrame:
         rows = numbered.join(state.select("block", "lo", "left"), "block") if state is not None else start
