@@ -9,7 +9,6 @@ digits and punctuation say little about a language and are left out on both side
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 
 import pyarrow as pa
@@ -17,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _KEEP_LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
 
@@ -89,7 +87,7 @@ def language(
         model, out = made[0], []
         for value in texts:
             value = value.as_py()
-            if not model.langs or value is None or not _LETTER.search(value):
+            if not model.langs or value is None or not any(map(str.isalpha, value)):
                 out.append((UNKNOWN, 0.0, False))
                 continue
             sizes = model.sizes(value)
