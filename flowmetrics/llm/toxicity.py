@@ -22,10 +22,23 @@ from pyspark.sql import functions as F
 FEATURES = ("hits", "density", "kinds", "hidden", "near_you", "capitals", "punctuation", "obfuscated", "words")
 YOU = frozenset("you your yours u ur du dich dir dein deine tu te toi ton ta tes vous votre tú ti usted ustedes tus".split())
 _PLAIN = str.maketrans("013457@$!", "oieastasi")
-_NOT_WORD = str.maketrans({c: " " for c in "\t\n\r.,;:?\"'()[]{}<>|/\\-_=+*&%#^~`"})
 _MIXED = re.compile(r"[^\W\d_][0-9@$!]+[^\W\d_]")
 
 
+class _Separators(dict):
+    """Translation table that keeps letters and ``others`` and makes a space of the rest."""
+
+    def __init__(self, others: str = ""):
+        super().__init__({ord(c): c for c in others})
+
+    def __missing__(self, code: int) -> str:
+        char = self[code] = chr(code) if chr(code).isalpha() else " "
+        return char
+
+
+_LETTERS, _DISGUISED = _Separators(), _Separators("0123456789@$!")
+
+
 def learn_lexicon(labelled: DataFrame, least: int = 5, ratio: float = 8.0, most: int = 500) -> list[str]:
     """Words at least ``ratio`` times as frequent in toxic as in other labelled documents.
 
@@ -45,16 +58,39 @@ def learn_lexicon(labelled: DataFrame, least: int = 5, ratio: float = 8.0, most:
     return [r.word for r in found.collect()]
 
 
+def hidden_words(run: str, lexicon: frozenset[str], longest: int) -> int:
+    """How many words of ``lexicon`` a run of letters and substitutes holds in disguise.
+
+    Like a plain word, a disguised one has no letter right before or after it, so a substitute next
+    to it may be part of it (``$tupid``) or not (``1d10t!!``).
+    """
+    letter = [c.isalpha() for c in run]
+    plain = run.translate(_PLAIN)
+    found = at = 0
+    while at < len(run):
+        if not at or not letter[at - 1]:
+            for end in range(min(len(run), at + longest), at, -1):
+                if (end == len(run) or not letter[end]) and plain[at:end] in lexicon and 0 < sum(letter[at:end]) < end - at:
+                    found += 1
+                    at = end - 1
+                    break
+        at += 1
+    return found
+
+
 def measure(text: str, lexicon: frozenset[str]) -> tuple[float, ...]:
     """The :data:`FEATURES` of one whole text."""
-    words = text.lower().translate(_NOT_WORD).split()
+    lower = text.lower()
+    words = lower.translate(_LETTERS).split()  # as learn_lexicon splits them
     n = len(words) or 1
     at = [i for i, w in enumerate(words) if w in lexicon]
     hidden = near = mixed = 0
-    if _MIXED.search(text):
-        odd = [w for w in words if _MIXED.search(w)]
-        mixed = len(odd)
-        hidden = sum(w.translate(_PLAIN) in lexicon for w in odd)
+    longest = max(map(len, lexicon), default=0)
+    for run in lower.translate(_DISGUISED).split():
+        if not run.isalpha() and not run.isdecimal():
+            disguised = hidden_words(run, lexicon, longest)
+            hidden += disguised
+            mixed += bool(disguised or _MIXED.search(run))
     for i in at:
         near += any(w in YOU for w in words[max(0, i - 4) : i + 5])
     letters = len(text) or 1

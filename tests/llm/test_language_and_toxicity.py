@@ -1,7 +1,7 @@
 import random
 
 from flowmetrics.llm.language import identify_language, learn_languages
-from flowmetrics.llm.toxicity import learn_toxicity, score_toxicity
+from flowmetrics.llm.toxicity import FEATURES, learn_toxicity, measure, score_toxicity
 from tests.llm.rows import documents, odd_texts, prose
 
 # Made-up sentences from common words of three languages.
@@ -65,3 +65,36 @@ def test_toxic_texts_are_found_among_unseen_ones(spark):
     assert sum(r.predicted == r.label for r in found) >= 0.97 * len(found)
     odd = score_toxicity(documents(spark, odd_texts()).selectExpr("*", "'x' as margin", "1 as words"), model).collect()
     assert len(odd) == len(odd_texts()) and all(0 <= r.score <= 1 and r.margin == "x" for r in odd)
+
+
+def test_insults_count_next_to_any_mark_and_in_disguise():
+    # Made-up insults, as above.
+    lexicon = frozenset(["blorgface", "snotwit"])
+
+    def found(text):
+        return dict(zip(FEATURES, measure(text, lexicon)))
+
+    for text in ("SNOTWIT!!", "¡snotwit", "“snotwit”", "snotwit…", "@snotwit", "snotwit2", "$snotwit$", "oh_snotwit"):
+        assert (found(text)["hits"], found(text)["hidden"]) == (1, 0), text
+    for text in ("$notwit", "SN0TW17", "$n0twit!!", "so:5notwit,", "¡bl0rgf@ce!", "you!$notwit!you"):
+        assert (found(text)["hits"], found(text)["hidden"]) == (0, 1), text
+        assert found(text)["obfuscated"] > 0
+    for text in ("great!! 2nd", "xsn0twit", "sn0twits", "50 $ 100!!!"):
+        assert found(text)["hits"] == found(text)["hidden"] == 0, text
+    both = found("you SNOTWIT!! BLORGFACE!! SNOTWIT!!")
+    assert (both["hits"], both["kinds"], both["density"], both["near_you"]) == (3, 2, 0.75, 0.75)
+
+
+def test_shouted_insults_are_found_by_the_model(spark):
+    # Made-up insults; unseen texts join every one of them to exclamation marks.
+    draw = random.Random(5)
+    rows = []
+    for i in range(600):
+        words = prose(i, draw.randint(20, 60)).split()
+        if i % 4 == 0:
+            for _ in range(3):
+                words.insert(draw.randrange(len(words)), draw.choice(["snotwit", "grubhead"]) + "!!" * (i >= 400))
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    found = score_toxicity(docs.where("doc_id >= 400"), learn_toxicity(docs.where("doc_id < 400"))).collect()
+    assert sum(r.predicted == r.label for r in found) >= 0.97 * len(found)
