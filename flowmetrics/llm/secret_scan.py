@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 from flowmetrics.llm.trigrams import trigram_query
 
 _VALUE = r"[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
+# A private key runs to its END line. Where that is missing, it runs on over header fields, long pieces
+# of base64 and lines of nothing else; line ends may be escaped, as in JSON, and lines quoted or indented.
+_TO_END = r"(?:[^-]++|-(?!----(?:BEGIN|END)\x20))*+-----END [A-Z ]*PRIVATE KEY-----"
+_GAP = r"(?:[\s\"'>,+]|\\[nr])*+"
+_LONG = _GAP + r"(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=]{20,}+)"
+_END_OF_LINE = r"[\x20\t\"',]*+(?:(?:\\r)?\\n[\x20\t\"',+]*+(?:\r?\n)?|\r?\n)"
+_LINE = _END_OF_LINE + r"[\x20\t\"'>]*+[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:[\r\n\\\"']|$))"
+_KEY_BODY = f"(?:{_TO_END}|(?:{_LONG}|{_LINE})*+)"
 
 
 @dataclass(frozen=True)
@@ -32,7 +40,7 @@ RULES = (
     Rule("assign", r"(?i)(password|passwd|secret|token|api_?key)" + _VALUE, 2, 8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + _KEY_BODY),
 )
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 

@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -84,6 +85,27 @@ def test_redaction_leaves_no_secret(spark):
         assert r.clean == want + r.text[at:]
 
 
+def test_no_part_of_a_private_key_survives_redaction(spark):
+    # Made-up key bodies: random letters, no real keys.
+    draw = random.Random(6)
+    lines = ["".join(draw.choices("abcXYZ0189+/", k=64)) for _ in range(25)] + ["q7Zk/w=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    keys = []
+    for gap in ("\n", "\r\n", "\\n", "\n    ", '\\n"\n "', "\n> "):
+        whole = gap.join([begin, *lines])
+        keys += [whole + gap + end, whole]
+    keys += [begin + "\n" + fields + "\n".join(lines) + tail for tail in ("", "\n" + end)]
+    keys += [" ".join([begin, *lines, end]), begin + "\n" + "\n".join(lines * 4000) + "\n" + end, begin + "\n" + "\n".join(lines * 4000)]
+    rows = [(i, f"see this {key}\nand the text goes on") for i, key in enumerate(keys)]
+    rows.append((len(keys), f"{keys[1]}\nwords between\n{keys[0]} the end"))
+    docs = scan_secrets(documents(spark, rows))
+    clean = dict(docs.select("doc_id", redact(F.col("text"), F.col("secret_spans"))).collect())
+    for i in range(len(keys)):
+        assert clean[i] == "see this [SECRET]\nand the text goes on", rows[i][1][:200]
+    assert clean[len(keys)] == "[SECRET]\nwords between\n[SECRET] the end"
+
+
 def test_trigram_queries():
     assert trigram_query(r"AKIA[A-Z0-9]{12,}") == [[["aki", "kia"]]]
     assert trigram_query(r"[0-9a-f]{32,}") == []
