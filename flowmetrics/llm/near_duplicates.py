@@ -247,9 +247,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, rows without an id all kept."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.where(F.col("doc_id").isNotNull()).select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    one = named.join(kept, "doc_id", "left_semi").withColumn("copy", first).where("copy = 1").select("row.*")
+    """``docs`` with one row of each group of near duplicates, rows without an id all kept.
+
+    The row of the smallest id stays. Texts that share an id are compared like those of different ids.
+    """
+    named = docs.where(F.col("doc_id").isNotNull()).select(
+        F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("key")
+    )
+    groups = near_duplicates(named.select(F.col("key").alias("doc_id"), "row.text"))
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    least = F.min(F.struct("doc_id", "key")).alias("least")
+    kept = named.select("doc_id", "key").join(groups, "key").groupBy("component_id").agg(least).select("least.*")
+    first = F.row_number().over(Window.partitionBy("doc_id", "key").orderBy("key"))
+    one = named.join(kept, ["doc_id", "key"], "left_semi").withColumn("copy", first).where("copy = 1").select("row.*")
     return one.union(docs.where(F.col("doc_id").isNull()))

@@ -7,7 +7,7 @@ import numpy as np
 from flowmetrics.llm.components import connected_components
 from flowmetrics.llm.decontamination import contamination_report, cut_words, find_benchmark, merge_spans
 from flowmetrics.llm.fm_index import FMIndex
-from flowmetrics.llm.near_duplicates import near_duplicates
+from flowmetrics.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -124,6 +124,14 @@ def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_duplicates(documents(spark, rows)).collect()} == want
 
 
+def test_unrelated_texts_of_one_id_are_all_kept(spark):
+    a, b, c, d = (prose(600 + i, 80) for i in range(4))
+    rows = [(1, a), (1, b), (2, edited(a, 1, 1)), (3, edited(b, 2, 1)), (4, c), (4, c), (5, d), (5, edited(d, 3, 1)), (None, a)]
+    left = drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left if r.doc_id != 5) == sorted([(0, a), (1, a), (1, b), (4, c)])
+    assert sum(r.doc_id == 5 for r in left) == 1
+
+
 def test_components_of_chains_and_stars(spark):
     pairs = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (300, 200)]
     found = connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()
