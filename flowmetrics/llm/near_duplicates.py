@@ -187,6 +187,15 @@ def _edges(pairs) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
+def posting_lists(postings: DataFrame) -> DataFrame:
+    """``postings`` whose ``key`` occurs more than once, with that number in ``members``.
+
+    Keys are counted apart and joined back, so that the rows of a frequent one need not meet in one task.
+    """
+    sizes = postings.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").checkpoint()
+    return postings.join(sizes, "key")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -213,7 +222,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     post = F.arrow_udf(_post, "array<bigint>")
     postings = nodes.select("node", "print", F.explode(post("signature")).alias("key"))
-    lists = postings.withColumn("members", F.count("*").over(Window.partitionBy("key"))).where("members > 1")
+    lists = posting_lists(postings)
     # a long list is cut into blocks, and every pair of blocks is a group
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("print"), blocks).cast("int")

@@ -7,7 +7,7 @@ import numpy as np
 from flowmetrics.llm.components import connected_components
 from flowmetrics.llm.decontamination import contamination_report, cut_words, find_benchmark, merge_spans
 from flowmetrics.llm.fm_index import FMIndex
-from flowmetrics.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from flowmetrics.llm.near_duplicates import drop_near_duplicates, near_duplicates, posting_lists
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -132,6 +132,13 @@ def test_unrelated_texts_of_one_id_are_all_kept(spark):
     assert sum(r.doc_id == 5 for r in left) == 1
 
 
+def test_frequent_keys_are_counted_without_gathering_their_rows(spark):
+    lists = posting_lists(spark.range(100).selectExpr("id as node", "if(id < 60, 0, id div 2) as key"))
+    assert "Window" not in lists._jdf.queryExecution().executedPlan().toString()
+    assert {(r.key, r.members) for r in lists.collect()} == {(0, 60), *((k, 2) for k in range(30, 50))}
+    assert lists.count() == 100
+
+
 def test_components_of_chains_and_stars(spark):
     pairs = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (300, 200)]
     found = connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()
