@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,12 @@ from flowmetrics.llm.language import identify_language, learn_languages
 from flowmetrics.llm.near_duplicates import near_duplicates
 from flowmetrics.llm.packing import pack_documents
 from flowmetrics.llm.secret_scan import secret_report
+from flowmetrics.llm.sharding import size_of, write_shards
 from flowmetrics.llm.token_counts import count_tokens
 from flowmetrics.llm.tokens import tokenizer_file
 from flowmetrics.llm.top_scores import scaled, top_scores
 from flowmetrics.llm.toxicity import learn_toxicity, score_toxicity
+from flowmetrics.session import work_dir
 from flowmetrics.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -76,3 +80,12 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents, of which the smallest id is kept."""
     return near_duplicates(read(spark, root, "documents"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every document in eight shards of equal bytes, which are written to the work folder."""
+    stored = write_shards(read(spark, root, "documents"), f"{work_dir(spark)}/shards/{uuid4().hex}", shards=8)
+    return stored.select(
+        "doc_id", size_of(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
