@@ -8,6 +8,9 @@ Everything here is a per-row expression: flattening a workflow document never sh
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,6 +114,58 @@ def run_error_text(field: str) -> Column:
     return json_string_at(F.get_json_object("data", "$.resultData.error"), f"$.{field}")
 
 
+def _repaired(texts: pa.Array) -> pa.Array:
+    """Run payloads with null in place of whatever is not of the expected shape; null if not an object."""
+
+    def part(value, kind):
+        return value if isinstance(value, kind) else None
+
+    def item(value):
+        return {"json": value["json"]} if isinstance(part(value, dict) and value.get("json"), dict) else None
+
+    def port(value):
+        return [item(x) for x in value] if isinstance(value, list) else None
+
+    def execution(value):
+        if not isinstance(value, dict):
+            return None
+        time, out = value.get("executionTime"), part(value.get("data"), dict) or {}
+        whole = type(time) is int and -(2**63) <= time < 2**63
+        ports = [port(x) for x in out["main"]] if isinstance(out.get("main"), list) else None
+        return {"executionTime": time if whole else None, "data": {"main": ports}}
+
+    def repaired(text):
+        try:
+            document = json.loads(text)
+        except (ValueError, RecursionError):
+            return None
+        nodes = part((part(part(document, dict) and document.get("resultData"), dict) or {}).get("runData"), dict) or {}
+        kept = {name: [execution(x) for x in value] for name, value in nodes.items() if isinstance(value, list)}
+        return json.dumps({"resultData": {"runData": kept}})
+
+    return pa.array([None if t is None else repaired(t) for t in texts.to_pylist()], pa.string())
+
+
+def node_executions(fields: str, col: str = "data") -> Column:
+    """Map from node name to the list of its executions in a run's payload; NULL if there is none.
+
+    ``fields`` names the parts read of every execution: ``executionTime bigint``, or ``data`` down to an
+    item's ``json``. Ill-shaped parts are NULL and hide no other. Only payloads that hold such parts
+    go through Python; the others are parsed once, whatever their length.
+    """
+    kind = f"struct<run:struct<resultData:struct<runData:map<string,array<struct<{fields}>>>>>,_corrupt_record:string>"
+
+    def parse(text: Column) -> Column:
+        # Inside another document, text after the payload's end is an error. Without an option, the parts
+        # that are not asked for would be left out of the schema, and their errors with them.
+        return F.from_json(F.concat(F.lit('{"run":'), text, F.lit("}")), kind, {"mode": "PERMISSIVE"})
+
+    first = parse(F.col(col))
+    odd = F.when(first["_corrupt_record"].isNotNull(), F.col(col))
+    second = parse(F.arrow_udf(_repaired, "string")(odd))
+    return F.coalesce(F.when(odd.isNull(), first["run"]), second["run"])["resultData"]["runData"]
+
+
 def json_string_at(text, path: str) -> Column:
     """The value at ``path`` when it is a JSON string, else NULL (numbers are not strings)."""
     v = F.try_parse_json(_c(text))

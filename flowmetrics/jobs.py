@@ -19,14 +19,18 @@ from flowmetrics.functions.columns import REPORT_AS_OF as AS_OF
 from flowmetrics.operators import activity as A
 from flowmetrics.operators import catalogue as C
 from flowmetrics.operators import documents as D
+from flowmetrics.operators import export_documents as H
 from flowmetrics.operators import executions as E
 from flowmetrics.operators import exports as X
 from flowmetrics.operators import graph as G
+from flowmetrics.operators import impact as I
 from flowmetrics.operators import models as M
+from flowmetrics.operators import payloads as P
 from flowmetrics.operators import quality as Q
 from flowmetrics.operators import sketches as K
 from flowmetrics.operators import structure as S
 from flowmetrics.operators import uploads as U
+from flowmetrics.operators.concurrency import peak_concurrency as daily_peaks
 from flowmetrics.plans import refresh, rollup, snapshot
 from flowmetrics.plans.tables import upsert, write_table
 from flowmetrics.schemas import OPERATIONAL
@@ -113,6 +117,10 @@ def error_message_trend(spark, root):
     return E.error_message_trend(_runs(spark, root), AS_OF)
 
 
+def peak_concurrency(spark, root):
+    return daily_peaks(_runs(spark, root))
+
+
 def orphan_runs(spark, root):
     return E.orphan_runs(_runs(spark, root), _wf(spark, root))
 
@@ -186,6 +194,23 @@ def failing_nodes(spark, root):
     return A.failing_nodes(_runs(spark, root), _wf(spark, root), AS_OF)
 
 
+def node_execution_times(spark, root):
+    return P.node_execution_times(_runs(spark, root), AS_OF)
+
+
+def output_field_profile(spark, root):
+    work_dir(spark)  # the profile is kept in the checkpoint folder while it is joined
+    return P.output_field_profile(_runs(spark, root), AS_OF)
+
+
+def edit_failure_impact(spark, root):
+    return I.edit_failure_impact(_wf(spark, root), _runs(spark, root))
+
+
+def external_host_usage(spark, root):
+    return I.external_host_usage(_wf(spark, root), _runs(spark, root), AS_OF)
+
+
 def data_retention_candidates(spark, root):
     return A.data_retention_candidates(_wf(spark, root), _runs(spark, root))
 
@@ -365,6 +390,11 @@ def latest_workflow_from_exports(spark, root):
     return spark.read.parquet(f"{area}/workflows").select(*cols)
 
 
+def workflow_version_history(spark, root):
+    work_dir(spark)  # documents are parsed once, into the checkpoint folder
+    return H.workflow_version_history(_t(spark, root, "workflow_exports"))
+
+
 def export_drift(spark, root):
     return X.export_drift(_t(spark, root, "workflow_exports"), _wf(spark, root))
 

@@ -7,14 +7,13 @@ Spark expressions; landing writes bytes from the executors, the only Python on t
 from __future__ import annotations
 
 import hashlib
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetrics.functions.time import utc_date
-from flowmetrics.sources.files import qualified
+from flowmetrics.sources.files import file_system, qualified
 
 STATUSES = ("accepted", "missing_file", "multiple_files", "bad_extension")
 
@@ -110,15 +109,6 @@ def target_paths(submissions: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _file_system(root: str):
-    """File system of a fully qualified ``root`` and the root's path in it."""
-    from pyarrow import fs as pafs
-
-    if root.startswith("file:"):
-        return pafs.LocalFileSystem(), "/" + root[len("file:") :].lstrip("/")
-    return pafs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", root))
-
-
 def file_writer(root: str):
     """A ``mapInPandas`` function writing each landed row's bytes to ``root/target_path``.
 
@@ -130,7 +120,7 @@ def file_writer(root: str):
     def write(batches):
         from pyarrow import fs as pafs
 
-        filesystem, base = _file_system(root)
+        filesystem, base = file_system(root)
         for pdf in batches:
             landed = []
             for row in pdf.itertuples(index=False):
@@ -159,7 +149,7 @@ def file_reader(root: str):
     """A ``mapInPandas`` function adding ``content``, the bytes at ``root/target_path``, file by file."""
 
     def read(batches):
-        filesystem, base = _file_system(root)
+        filesystem, base = file_system(root)
         for pdf in batches:
             for i in range(len(pdf)):
                 row = pdf.iloc[i : i + 1]

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmetrics.sources.files import qualified
+from flowmetrics.sources.files import list_files, read_files
 
 
-def read_export_files(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
+def read_export_files(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
     """Files under ``folder`` and its subfolders, one row each: ``path`` relative to it, and ``body``.
 
-    This is the layout that the export operators take. Bytes that are not UTF-8 become replacement
-    characters. The file source does not list empty files.
+    This is the layout that the export operators take. ``pattern`` is a regular expression for the
+    paths to read; without it every file counts, empty and hidden ones included. Bytes that are not UTF-8
+    become replacement characters.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
-    start = len(qualified(spark, folder)) + 2
-    return reader.load(folder).select(
-        F.substr("path", F.lit(start)).alias("path"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
+    files = list_files(spark, folder)
+    if pattern:
+        files = files.where(F.col("path").rlike(pattern))
+    return read_files(files, folder).select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("body"))
