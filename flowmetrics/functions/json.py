@@ -63,12 +63,8 @@ def node_texts(col="nodes") -> Column:
     return F.when(F.startswith(document, F.lit("{")), F.array(document)).otherwise(F.from_json(document, _TEXTS))
 
 
-def parse_nodes(col="nodes") -> Column:
-    """``array<node>`` of a nodes document; NULL for NULL or invalid text.
-
-    An element that is not an object is a NULL node. ``credentials`` maps every slot to its
-    ``id`` and ``name``, to NULL where the slot holds no object.
-    """
+def _nodes_one_by_one(col) -> Column:
+    """Nodes whose elements and slots are each parsed apart, for documents in which some are ill-shaped."""
     nodes = F.transform(node_texts(col), lambda text: F.from_json(text, NODE))
 
     def slots(node: Column) -> Column:
@@ -77,9 +73,29 @@ def parse_nodes(col="nodes") -> Column:
     return F.transform(nodes, lambda node: node.withField("credentials", slots(node)))
 
 
+def parse_nodes(col="nodes", fields: tuple[str, ...] = tuple(NODE.names)) -> Column:
+    """``array<node>`` of a nodes document, each with ``fields``; NULL for NULL or invalid text.
+
+    An element that is not an object is a NULL node. ``credentials`` maps every slot to its
+    ``id`` and ``name``, to NULL where the slot holds no object. The text is parsed once; only where
+    that meets something ill-shaped, node by node.
+    """
+    refs = T.MapType(T.StringType(), CREDENTIAL_REF)
+    node = T.StructType([T.StructField(f, refs if f == "credentials" else NODE[f].dataType) for f in fields])
+    kind = T.StructType([T.StructField("nodes", T.ArrayType(node)), T.StructField("_corrupt_record", T.StringType())])
+    # the option keeps the whole schema, also where a report uses a part of it, and so every error
+    whole = F.from_json(F.concat(F.lit('{"nodes":'), _c(col), F.lit("}")), kind, {"mode": "PERMISSIVE"})
+
+    def chosen(found: Column) -> Column:
+        apart = F.transform(_nodes_one_by_one(col), lambda n: F.when(n.isNotNull(), F.struct(*[n[f].alias(f) for f in fields])))
+        return F.when(found["_corrupt_record"].isNull(), found["nodes"]).otherwise(apart)
+
+    return F.transform(F.array(whole), chosen)[0]  # a lambda's argument is computed once
+
+
 def node_count(col="nodes") -> Column:
     """Number of nodes; NULL when the text is NULL or invalid, 1 for a bare object."""
-    return F.array_size(node_texts(col))
+    return F.array_size(parse_nodes(col, ("id",)))
 
 
 def parse_connections(col="connections") -> Column:

@@ -368,6 +368,7 @@ def workflow_depth_summary(spark, root):
 
 
 def workflow_clusters(spark, root):
+    work_dir(spark)  # node types are kept in the checkpoint folder while the model learns
     return M.workflow_clusters(_wf(spark, root))
 
 

@@ -158,7 +158,7 @@ def credential_staleness(cred: DataFrame, wf: DataFrame, as_of=None, stale_days:
             F.explode(
                 F.flatten(
                     F.transform(
-                        F.coalesce(parse_nodes("nodes"), F.array()),
+                        F.coalesce(parse_nodes("nodes", ("credentials",)), F.array()),
                         lambda n: F.coalesce(F.map_values(n["credentials"]), F.array()),
                     )
                 )

@@ -62,7 +62,7 @@ _CYCLE_SQL = (
 def _graphs(wf: DataFrame) -> DataFrame:
     parsed = wf.select(
         F.col("id").alias("workflow_id"),
-        parse_nodes("nodes").alias("n"),
+        parse_nodes("nodes", ("name",)).alias("n"),
         parse_connections("connections").alias("conn"),
     ).select("workflow_id", "n", edge_array("conn").alias("edges"))
     with_v = parsed.select("workflow_id", "edges", F.expr(_GRAPH_SQL["v"]).alias("v"))

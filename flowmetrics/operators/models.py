@@ -118,10 +118,10 @@ def workflow_clusters(wf: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
         "name",
         node_count("nodes").alias("node_count"),
         F.coalesce(
-            F.filter(F.transform(parse_nodes("nodes"), lambda n: n["type"]), lambda t: t.isNotNull()),
+            F.filter(F.transform(parse_nodes("nodes", ("type",)), lambda n: n["type"]), lambda t: t.isNotNull()),
             F.array().cast("array<string>"),
         ).alias("types"),
-    )
+    ).checkpoint()  # the fit reads it many times
     vocabulary = types.select(F.explode("types").alias("t")).agg(F.countDistinct("t")).first()[0]
     fitted = Pipeline(
         stages=[

@@ -60,7 +60,7 @@ def complexity_distribution(wf: DataFrame, strict: bool = False) -> DataFrame:
 
 def node_type_usage(wf: DataFrame, limit: int = 20) -> DataFrame:
     """The most used node types, with occurrences and distinct workflows."""
-    nodes = wf.select("id", F.explode(parse_nodes("nodes")).alias("n")).select(
+    nodes = wf.select("id", F.explode(parse_nodes("nodes", ("type",))).alias("n")).select(
         "id", F.col("n.type").alias("node_type")
     )
     return (
@@ -179,16 +179,16 @@ def workflows_with_node_types(wf: DataFrame, types=WATCHED_TYPES) -> DataFrame:
 
     The counts are taken inside each workflow's row, so this report never shuffles.
     """
-    nodes = parse_nodes("nodes")
 
     def of_type(kind):
-        return lambda n: n["type"] == F.lit(kind)
+        return lambda t: t == F.lit(kind)
 
     pairs = F.array(
-        *[F.struct(F.lit(t).alias("node_type"), F.size(F.filter(nodes, of_type(t))).alias("c")) for t in types]
+        *[F.struct(F.lit(t).alias("node_type"), F.size(F.filter("types", of_type(t))).alias("c")) for t in types]
     )
     return (
         wf.where(F.col("nodes").isNotNull())
+        .select("id", "name", "active", _types().alias("types"))
         .select("id", "name", "active", F.explode(pairs).alias("p"))
         .where(F.col("p.c") > 0)
         .select("id", "name", "active", "p.node_type", F.col("p.c").cast("bigint").alias("node_type_count"))
@@ -223,8 +223,8 @@ def workflow_settings(wf: DataFrame, limit: int = 50) -> DataFrame:
     ).orderBy("id")
 
 
-def _types(wf: DataFrame) -> Column:
-    return F.transform(parse_nodes("nodes"), lambda n: n["type"])
+def _types() -> Column:
+    return F.transform(parse_nodes("nodes", ("type",)), lambda n: n["type"])
 
 
 def node_type_cooccurrence(wf: DataFrame) -> DataFrame:
@@ -235,7 +235,7 @@ def node_type_cooccurrence(wf: DataFrame) -> DataFrame:
     """
     typed = wf.select(
         "id",
-        F.array_sort(F.array_distinct(F.filter(_types(wf), lambda t: t.isNotNull()))).alias("t"),
+        F.array_sort(F.array_distinct(F.filter(_types(), lambda t: t.isNotNull()))).alias("t"),
     ).where(F.size("t") >= 2)
     pairs = F.expr(
         "flatten(transform(sequence(0, size(t) - 2), i -> "
@@ -251,7 +251,7 @@ def node_type_cooccurrence(wf: DataFrame) -> DataFrame:
 
 def duplicate_workflow_definitions(wf: DataFrame) -> DataFrame:
     """Groups of workflows with the same sorted list of node types (NULL type as '')."""
-    sig = F.array_sort(F.transform(parse_nodes("nodes"), lambda n: F.coalesce(n["type"], F.lit(""))))
+    sig = F.array_sort(F.transform(_types(), lambda t: F.coalesce(t, F.lit(""))))
     return (
         wf.select("id", "active", sig.alias("signature"))
         .where(F.size("signature") > 0)
@@ -270,7 +270,7 @@ def workflow_structure_profile(wf: DataFrame) -> DataFrame:
     parsed = wf.select(
         "id",
         "nodes",
-        parse_nodes("nodes").alias("n"),
+        parse_nodes("nodes", ("type", "credentials", "webhookId")).alias("n"),
         parse_connections("connections").alias("conn"),
     )
     nodes = F.coalesce(F.col("n"), F.array())
@@ -299,7 +299,7 @@ def _edges_with_names(wf: DataFrame) -> DataFrame:
     """Edges of each workflow next to the node names and types of the same row."""
     return wf.select(
         F.col("id").alias("workflow_id"),
-        parse_nodes("nodes").alias("n"),
+        parse_nodes("nodes", ("name", "type")).alias("n"),
         parse_connections("connections").alias("conn"),
     ).select(
         "workflow_id",
