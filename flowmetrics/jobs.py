@@ -32,7 +32,8 @@ from flowmetrics.operators import structure as S
 from flowmetrics.operators import uploads as U
 from flowmetrics.operators.concurrency import peak_concurrency as daily_peaks
 from flowmetrics.plans import refresh, rollup, snapshot
-from flowmetrics.plans.tables import upsert, write_table
+from flowmetrics.plans.restore import merge_latest_exports
+from flowmetrics.plans.tables import write_table
 from flowmetrics.schemas import OPERATIONAL
 from flowmetrics.session import work_dir
 from flowmetrics.sources.tables import load_table, table_path
@@ -386,7 +387,7 @@ def ingest_workflow_exports(spark, root):
 def latest_workflow_from_exports(spark, root):
     area = _area(spark, root, "latest_workflow_from_exports")
     latest = X.latest_workflow_from_exports(_t(spark, root, "workflow_exports"))
-    upsert(spark, latest, f"{area}/workflows", ["id"], "export_date")
+    merge_latest_exports(spark, latest, f"{area}/workflows")
     cols = ["id", "name", "active", "version_id", "export_date", "exports", "distinct_names"]
     return spark.read.parquet(f"{area}/workflows").select(*cols)
 

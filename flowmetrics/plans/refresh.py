@@ -27,6 +27,7 @@ from flowmetrics.operators import activity as A
 from flowmetrics.operators import catalogue as C
 from flowmetrics.operators import executions as E
 from flowmetrics.operators import structure as S
+from flowmetrics.sources.files import remove
 
 _MANIFEST = "report string, path string, rows bigint, as_of timestamp, refresh string"
 
@@ -114,7 +115,9 @@ def dashboard_refresh(
     # independent reports are submitted side by side so their small stages share the cluster
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         entries = list(pool.map(publish, dashboard_reports(tables, as_of, runs).items()))
-    spark.sql(f"DROP TABLE {_run_table_name(f'{folder}/_distinct_runs')}")  # its files stay with the refresh
+    # the run table was made for these reports only
+    spark.sql(f"DROP TABLE {_run_table_name(f'{folder}/_distinct_runs')}")
+    remove(spark, f"{folder}/_distinct_runs")
     manifest = spark.createDataFrame(entries, _MANIFEST)
     manifest.coalesce(1).write.mode("append").parquet(f"{out_root}/_manifest")
     return published_reports(spark, out_root)

@@ -1,4 +1,4 @@
-"""Rebuild the workflow tables from a folder of exported files."""
+"""Workflow tables kept from exported files: rebuilt from a folder, or merged batch by batch."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetrics.operators.export_documents import latest_workflows, read_workflows
-from flowmetrics.plans.tables import write_table
+from flowmetrics.plans.tables import upsert, write_table
 from flowmetrics.schemas import TABLES
 from flowmetrics.sources.exports import read_export_files
+from flowmetrics.sources.files import exists
 
 
 def restore_workflows(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
@@ -28,3 +29,15 @@ def restore_workflows(spark: SparkSession, folder: str, out_root: str) -> DataFr
     tags = found.select(F.col("id").alias("workflowId"), F.explode("tag_ids").alias("tagId"))
     write_table(tags, f"{out_root}/workflows_tags_tag_entity")
     return found.select("id", "name", "active", "nodes", "connections", "settings", "tag_ids", "source_path")
+
+
+def merge_latest_exports(spark: SparkSession, latest: DataFrame, table: str) -> None:
+    """Merge ``latest``, a batch's newest export of every id, into ``table`` by id.
+
+    A stored row stays if its export is newer by folder date, then path, so batches may come in any order.
+    """
+    if exists(spark, table):
+        stored = spark.read.parquet(table).select("id", F.struct("export_date", "path").alias("stored"))
+        newer = F.col("stored").isNull() | (F.struct("export_date", "path") >= F.col("stored"))
+        latest = latest.join(stored, "id", "left").where(newer).drop("stored").checkpoint()
+    upsert(spark, latest, table, ["id"], "export_date")

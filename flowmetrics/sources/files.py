@@ -33,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself made in the same run."""
+    fs, hpath = _fs_path(spark, folder)
+    fs.delete(hpath, True)
+
+
 def file_system(root: str):
     """File system of a fully qualified ``root`` and the root's path in it, for use in tasks."""
     from pyarrow import fs as pafs

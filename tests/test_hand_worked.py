@@ -12,6 +12,7 @@ from flowmetrics.operators import executions as E
 from flowmetrics.operators import exports as X
 from flowmetrics.operators import models as M
 from flowmetrics.operators import structure as S
+from flowmetrics.plans.restore import merge_latest_exports
 from flowmetrics.plans.rollup import daily_workflow_rollup, write_daily_rollup
 from flowmetrics.plans.tables import upsert
 from flowmetrics.schemas import TABLES
@@ -122,3 +123,54 @@ def test_the_later_of_two_files_in_a_batch_wins(spark, scratch):
     stream = streams.run_extract_stream(spark, inbox)
     streams.ingest_runs(spark, stream, f"{scratch}/runs", f"{scratch}/ckpt").awaitTermination()
     assert {r.workflowId for r in spark.read.parquet(f"{scratch}/runs").collect()} == {"a"}
+
+
+def test_recent_failures_and_waiting_runs(spark):
+    day = dt.timedelta(days=1)
+    late = T0 + 9 * day  # two days before the report's time
+    ex = runs(spark, [
+        (1, "a", False, late, None), (1, "a", False, late, None), (2, "a", True, late, None), (3, "b", False, late + day, None),
+        (4, "gone", False, late, None), (5, "a", None, late, None), (6, "a", False, T0 - day, None), (7, "a", False, late, None),
+    ])
+    wf = workflows(spark, [("a", True, "[]"), ("b", True, "[]")])
+    got = E.recent_failures(ex, wf, AS_OF).collect()
+    assert [(r.id, r.workflow_name, r.duration_seconds) for r in got] == [(3, "name b", 60), (1, "name a", 60), (7, "name a", 60)]
+    assert [r.id for r in E.recent_failures(ex, wf, AS_OF, limit=1).collect()] == [3]
+    until = {1: late + 5 * day, 3: T0, 6: late, 4: T0, 2: T0, 5: T0}
+    paused = ex.drop("waitTill").join(spark.createDataFrame(list(until.items()), "id long, waitTill timestamp"), "id", "left")
+    assert [(r.id, r.workflow_name) for r in E.waiting_executions(paused, wf).collect()] == [(3, "name b"), (6, "name a"), (1, "name a")]
+
+
+def test_most_connected_workflows(spark):
+    # connections made up for the test: absent, no document, another shape, none, and two sources with three targets
+    texts = [None, "{", "[]", "{}", '{"A":{"main":[[{"node":"B"},{"node":"C"}],null]},"B":{"main":[[{"node":"C"}]]}}',
+             '{"A":{"main":[[{"node":"B"},{"node":"C"},{"node":"D"},{"node":"E"}]]}}', '{"A":5}']
+    rows = [(str(i), True, '[{"type":"t"}]') for i in range(len(texts))]
+    links = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "id string, connections string")
+    wf = workflows(spark, rows).drop("connections").join(links, "id")
+    sources = [(r.id, r.connection_count, r.node_count) for r in S.most_connected_workflows(wf).collect()]
+    assert sources[:3] == [("4", 2, 1), ("5", 1, 1), ("3", 0, 1)]
+    assert {i for i, n, _ in sources if n is None} >= {"0", "1", "2"}
+    edges = [(r.id, r.connection_count) for r in S.most_connected_workflows(wf, limit=3, count="edges").collect()]
+    assert edges == [("5", 4), ("4", 3), ("3", 0)]
+
+
+def test_workflow_name_collisions(spark):
+    names = ["Daily  Sync", " daily sync", "ＤＡＩＬＹ\u00a0sync", "daily-sync", "other", "Other\n"]
+    rows = [(str(i), i != 1, None) for i in range(len(names))]
+    named = spark.createDataFrame([(str(i), n) for i, n in enumerate(names)], "id string, name string")
+    got = C.workflow_name_collisions(workflows(spark, rows).drop("name").join(named, "id")).collect()
+    assert {(r.normalized_name, r.workflow_count, r.active_count, tuple(r.workflow_ids)) for r in got} == {
+        ("daily sync", 3, 2, ("0", "1", "2")), ("other", 2, 2, ("4", "5"))}
+
+
+def test_an_older_batch_of_exports_does_not_replace_a_newer_one(spark, scratch):
+    def batch(*rows):
+        texts = [(f"exports/{day}/{name}.json", f'{{"id":"{i}","name":"{name}"}}') for day, i, name in rows]
+        return X.latest_workflow_from_exports(spark.createDataFrame(texts, "path string, body string"))
+
+    table = f"{scratch}/t"
+    merge_latest_exports(spark, batch(("2024-05-02", 1, "new"), ("2024-05-02", 2, "b")), table)
+    merge_latest_exports(spark, batch(("2024-05-01", 1, "old"), ("2024-05-03", 2, "c"), ("2024-05-02", 3, "a")), table)
+    merge_latest_exports(spark, batch(("2024-05-01", 1, "old")), table)
+    assert {(r.id, r.name) for r in spark.read.parquet(table).collect()} == {("1", "new"), ("2", "c"), ("3", "a")}
