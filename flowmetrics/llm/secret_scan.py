@@ -18,7 +18,7 @@ from flowmetrics.llm.trigrams import trigram_query
 _VALUE = r"[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
 # A private key runs to its END line. Where that is missing, it runs on over header fields, long pieces
 # of base64 and lines of nothing else; line ends may be escaped, as in JSON, and lines quoted or indented.
-_TO_END = r"(?:[^-]++|-(?!----(?:BEGIN|END)\x20))*+-----END [A-Z ]*PRIVATE KEY-----"
+_TO_END = r"(?:[^-]++|-(?!----(?:BEGIN|END)\x20))*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
 _GAP = r"(?:[\s\"'>,+]|\\[nr])*+"
 _LONG = _GAP + r"(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=]{20,}+)"
 _END_OF_LINE = r"[\x20\t\"',]*+(?:(?:\\r)?\\n[\x20\t\"',+]*+(?:\r?\n)?|\r?\n)"
@@ -40,30 +40,59 @@ RULES = (
     Rule("assign", r"(?i)(password|passwd|secret|token|api_?key)" + _VALUE, 2, 8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + _KEY_BODY),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----" + _KEY_BODY),
 )
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
+def _in_blocks(items: Column) -> Column:
+    """A long array cut into about as many blocks as each has items."""
+    size = F.greatest(F.ceil(F.sqrt(F.size(items))).cast("int"), F.lit(1))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), size)
+    return F.transform(starts, lambda at: F.slice(items, at, size))
+
+
+def _scan(items: Column, start: Column, move, give, kind: str) -> Column:
+    """``give(state, item)`` for every item, where ``move(state, item)`` is the state at the next one; nulls are dropped.
+
+    A fold that collects its results copies them at every item. Here it does so in blocks, each of
+    which begins with the state that the others before it lead to.
+    """
+
+    def collect(held: Column) -> Column:
+        def within(block: Column, i: Column) -> Column:
+            begin = F.struct(F.get(held["states"], i).alias("at"), F.array().cast(kind).alias("out"))
+            return F.aggregate(block, begin, lambda acc, x: F.struct(
+                move(acc["at"], x).alias("at"), F.concat(acc["out"], F.array(give(acc["at"], x))).alias("out")))["out"]
+
+        return F.filter(F.flatten(F.transform(held["blocks"], within)), lambda x: x.isNotNull())
+
+    def states(blocks: Column) -> Column:
+        ends = F.aggregate(blocks, F.array(start), lambda acc, block: F.concat(
+            acc, F.array(F.aggregate(block, F.element_at(acc, -1), move))))
+        return F.struct(blocks.alias("blocks"), ends.alias("states"))
+
+    # a lambda's argument is computed once, however often it is used
+    return F.transform(F.transform(F.array(_in_blocks(items)), states), collect)[0]
+
+
 def find_spans(text: Column, rule: Rule, number: int) -> Column:
     """Leftmost non-overlapping matches of ``rule``, in code points, end exclusive."""
     whole = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     part = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)) if rule.group else whole
     # the texts between matches place them: match i starts after gap 0, match 0, ..., gap i
     gaps = F.split(text, rule.pattern, -1)
-    pieces = F.arrays_zip(gaps.alias("gap"), whole.alias("match"), part.alias("part"))
-    empty = F.array().cast(_SPANS)
+    pieces = F.transform(F.arrays_zip(gaps.alias("gap"), whole.alias("match"), part.alias("part")), lambda x: F.struct(
+        F.length(x["gap"]).alias("gap"), F.coalesce(F.length(x["match"]), F.lit(0)).alias("match"), F.length(x["part"]).alias("part")))
+
+    def after(at: Column, x: Column) -> Column:
+        return at + x["gap"] + x["match"]
 
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.length(x["gap"])
-        end = start + F.coalesce(F.length(x["match"]), F.lit(0))
-        one = F.array(F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end")))
-        long_enough = F.length(x["part"]) >= rule.least
-        return F.struct(
-            end.alias("at"), F.when(long_enough, F.concat(acc["spans"], one)).otherwise(acc["spans"]).alias("spans")
-        )
+    def span(at: Column, x: Column) -> Column:
+        found = F.struct((at + x["gap"]).alias("start"), F.lit(number).alias("kind"), after(at, x).alias("end"))
+        return F.when(x["part"] >= rule.least, found)
 
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step)["spans"]
+    return F.transform(F.array(pieces), lambda p: _scan(p, F.lit(0), after, span, _SPANS))[0]
 
 
 def trigram_postings(texts: DataFrame, trigrams: list[str]) -> DataFrame:
@@ -132,18 +161,23 @@ def spans_text(spans: Column, rules: tuple[Rule, ...] = RULES) -> Column:
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """``text`` with every span, or run of overlapping spans, replaced by ``mark``."""
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(acc: Column, s: Column) -> Column:
-        gap = F.substr(text, acc["at"] + 1, s["start"] - acc["at"])
-        return F.when(
-            s["start"] >= acc["at"], F.struct(s["end"].alias("at"), F.concat(acc["out"], gap, F.lit(mark)).alias("out"))
-        ).otherwise(F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["out"].alias("out")))
-
-    def finish(acc: Column) -> Column:
-        return F.concat(acc["out"], F.substr(text, acc["at"] + 1, F.length(text)))
-
-    return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, finish)).otherwise(text)
+    stretch = "array<struct<start:int,end:int>>"
+
+    def before(at: Column, s: Column) -> Column:
+        return F.when(s["start"] >= at, F.struct(at.alias("start"), s["start"].alias("end")))
+
+    def texts(block: Column) -> Column:
+        # a place in a text is found by counting from its start, so each block gets its own short text
+        start, end = block[0]["start"], F.element_at(block, -1)["end"]
+        own = F.array(F.substr(text, start + 1, end - start))
+        return F.transform(own, lambda t: F.transform(
+            block, lambda s: F.substr(t, s["start"] - start + 1, s["end"] - s["start"])))[0]
+
+    kept = _scan(spans, F.lit(0), lambda at, s: F.greatest(at, s["end"]), before, stretch)
+    last = F.struct(F.array_max(spans["end"]).alias("start"), F.length(text).alias("end"))
+    masked = F.transform(F.array(F.concat(kept, F.array(last))), lambda all_: F.array_join(
+        F.flatten(F.transform(_in_blocks(all_), texts)), mark))[0]
+    return F.when(F.size(spans) > 0, masked).otherwise(text)
 
 
 def secret_report(docs: DataFrame) -> DataFrame:

@@ -106,6 +106,16 @@ def test_no_part_of_a_private_key_survives_redaction(spark):
     assert clean[len(keys)] == "[SECRET]\nwords between\n[SECRET] the end"
 
 
+def test_many_secrets_in_one_text(spark):
+    # made-up checksums, as in a list of files, and a made-up key block at the end
+    lines = [f"{i:032x}  file{i}.bin" for i in range(100_000)]
+    block = "-----BEGIN PGP PRIVATE KEY BLOCK-----\nVersion: 1\n\nabcd\n=ab12\n-----END PGP PRIVATE KEY BLOCK-----"
+    docs = scan_secrets(documents(spark, [(1, "\n".join([*lines, block]))]))
+    row = docs.select(F.size("secret_spans").alias("n"), redact(F.col("text"), F.col("secret_spans")).alias("clean")).first()
+    assert row.n == 100_001
+    assert row.clean == "\n".join([*(f"[SECRET]  file{i}.bin" for i in range(100_000)), "[SECRET]"])
+
+
 def test_trigram_queries():
     assert trigram_query(r"AKIA[A-Z0-9]{12,}") == [[["aki", "kia"]]]
     assert trigram_query(r"[0-9a-f]{32,}") == []
