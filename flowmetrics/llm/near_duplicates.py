@@ -238,10 +238,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         grouped.join(nodes, "print")
         .select("group", "place", "own", "other", "node", "n_shingles", "signature")
         .repartition("group").sortWithinPartitions("group")
-        .mapInArrow(_agreeing, "group long, node long")
+        .mapInArrow(_agreeing, "group long, node long").checkpoint()
     )
+    # a row that is stored many times is compared once
+    compared = texts.join(candidates.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
+    compared = compared.groupBy("doc_id", F.xxhash64("text").alias("copy")).agg(F.first("text").alias("text"))
     links = (
-        candidates.join(texts, F.col("node") == F.col("doc_id"))
+        candidates.join(compared, F.col("node") == F.col("doc_id"))
         .select("group", "node", "text")
         .repartition("group").sortWithinPartitions("group")
         .mapInArrow(_confirmed, "a long, b long")

@@ -3,6 +3,8 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from flowmetrics.llm.components import connected_components
 from flowmetrics.llm.decontamination import contamination_report, cut_words, find_benchmark, merge_spans
@@ -124,6 +126,17 @@ def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_duplicates(documents(spark, rows)).collect()} == want
 
 
+def test_a_row_stored_many_times_is_compared_once(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(DataFrame, "mapInArrow", lambda self, *a, f=DataFrame.mapInArrow, **b: sizes.append(self) or f(self, *a, **b))
+    text = prose(1, 300)
+    docs = documents(spark, [(2, text + " more"), (5, prose(5, 300))]).union(
+        spark.range(20_000).select(F.lit(1).cast("long"), F.lit(text)))
+    found = near_duplicates(docs).groupBy("doc_id", "component_id").count().collect()
+    assert {tuple(r) for r in found} == {(1, 1, 20_000), (2, 1, 1), (5, 5, 1)}
+    assert sizes[-1].count() < 100  # the texts that are compared, once for each list
+
+
 def test_unrelated_texts_of_one_id_are_all_kept(spark):
     a, b, c, d = (prose(600 + i, 80) for i in range(4))
     rows = [(1, a), (1, b), (2, edited(a, 1, 1)), (3, edited(b, 2, 1)), (4, c), (4, c), (5, d), (5, edited(d, 3, 1)), (None, a)]
