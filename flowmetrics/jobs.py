@@ -212,6 +212,14 @@ def external_host_usage(spark, root):
     return I.external_host_usage(_wf(spark, root), _runs(spark, root), AS_OF)
 
 
+def credential_failure_share(spark, root):
+    return I.credential_failure_share(_t(spark, root, "credentials_entity"), _wf(spark, root), _runs(spark, root), AS_OF)
+
+
+def unhandled_failures(spark, root):
+    return I.unhandled_failures(_wf(spark, root), _runs(spark, root), AS_OF)
+
+
 def data_retention_candidates(spark, root):
     return A.data_retention_candidates(_wf(spark, root), _runs(spark, root))
 

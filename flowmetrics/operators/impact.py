@@ -1,4 +1,4 @@
-"""What depends on what: edits and the failures after them, outside hosts and the runs that fail on them."""
+"""What failures hang on: edits, outside hosts, credentials, and error workflows that should catch them."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowmetrics.functions.columns import failed, pct, recent
 from flowmetrics.functions.json import json_string_at, run_error_text
 from flowmetrics.functions.time import utc_date
-from flowmetrics.operators.documents import workflow_nodes
+from flowmetrics.operators.documents import workflow_credential_refs, workflow_nodes
 from flowmetrics.operators.runs import distinct_runs
 
 
@@ -72,3 +72,37 @@ def external_host_usage(wf: DataFrame, ex: DataFrame, as_of=None, days: int = 30
         "host", "nodes", "workflows", "active_workflows", F.coalesce("failed_runs", F.lit(0)).cast("bigint").alias("failed_runs"),
         "last_failure",
     )
+
+
+def credential_failure_share(cred: DataFrame, wf: DataFrame, ex: DataFrame, as_of=None, days: int = 30) -> DataFrame:
+    """Recent runs and failures of the workflows whose credential slots name each credential.
+
+    A run counts for every credential of its workflow, whichever node failed. Runs are summed per workflow
+    before they meet the credentials.
+    """
+    used = workflow_credential_refs(wf).select(F.col("credential_id").alias("id"), "workflow_id").distinct()
+    runs = distinct_runs(ex, ["workflowId", "finished"], recent(as_of, days)).groupBy(F.col("workflowId").alias("workflow_id")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(failed()).alias("bad")
+    )
+    counts = ("workflows_using", "workflows_failing", "runs", "failed_runs")
+    shared = used.where(F.col("id").isNotNull()).join(runs, "workflow_id", "left").groupBy("id").agg(
+        F.count(F.lit(1)).alias(counts[0]), F.count_if(F.col("bad") > 0).alias(counts[1]), F.sum("n").alias(counts[2]), F.sum("bad").alias(counts[3])
+    )
+    found = cred.select("id", "name", "type").join(shared, "id", "left").select(
+        "id", "name", "type", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]
+    )
+    return found.withColumn("failure_rate_percent", pct(F.col("failed_runs"), F.col("runs")))
+
+
+def unhandled_failures(wf: DataFrame, ex: DataFrame, as_of=None, days: int = 30) -> DataFrame:
+    """Workflows with recent failures that start no error workflow: ``none_set``, or it was ``deleted``."""
+    failures = distinct_runs(ex, ["workflowId", "startedAt"], recent(as_of, days) & failed()).groupBy(F.col("workflowId").alias("id")).agg(
+        F.count(F.lit(1)).alias("failed_runs"), F.max("startedAt").alias("last_failure")
+    )
+    target = F.nullif(json_string_at("settings", "$.errorWorkflow"), F.lit(""))
+    known = wf.select(F.col("id").alias("error_workflow_id"), F.lit(True).alias("exists"))
+    failing = wf.select("id", "name", "active", target.alias("error_workflow_id")).join(failures, "id")
+    gap = F.when(F.col("error_workflow_id").isNull(), "none_set").when(F.col("exists").isNull(), "deleted")
+    return failing.join(known, "error_workflow_id", "left").withColumn("gap", gap).where(F.col("gap").isNotNull()).select(
+        "id", "name", "active", "gap", "error_workflow_id", "failed_runs", "last_failure"
+    )

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from flowmetrics import jobs
+from flowmetrics.operators.impact import unhandled_failures
 from flowmetrics.operators.payloads import node_execution_times, output_field_profile
 from flowmetrics.schemas import TABLES
 from tests.compare import normalised
@@ -189,3 +190,54 @@ def test_external_host_usage(spark, root):
         used = {w for w, _ in held}
         expected.append((host, len(held), len(used), sum(active[w] is True for w in used), len(starts), max(starts, default=None)))
     same(jobs.external_host_usage(spark, root), expected)
+
+
+def parsed(text):
+    try:
+        return json.loads(text or "")
+    except ValueError:
+        return None
+
+
+def recent_by_workflow(root):
+    found = defaultdict(list)
+    for r in distinct_runs(root):
+        if r["startedAt"] and r["startedAt"] >= AS_OF - dt.timedelta(days=30):
+            found[r["workflowId"]].append((r["finished"] is False, r["startedAt"]))
+    return found
+
+
+def test_credential_failure_share(spark, root):
+    users, runs, expected = defaultdict(set), recent_by_workflow(root), []
+    for w in rows(root, "workflow_entity"):
+        nodes = parsed(w["nodes"])
+        for node in nodes if isinstance(nodes, list) else [nodes]:
+            slots = node.get("credentials") if isinstance(node, dict) else None
+            for ref in slots.values() if isinstance(slots, dict) else []:
+                users[ref.get("id") if isinstance(ref, dict) else None].add(w["id"])
+    for c in rows(root, "credentials_entity"):
+        held = [[bad for bad, _ in runs[w]] for w in users[c["id"]]]
+        n, bad = sum(map(len, held)), sum(map(sum, held))
+        expected.append((c["id"], c["name"], c["type"], len(held), sum(map(any, held)), n, bad, rate(bad, n)))
+    same(jobs.credential_failure_share(spark, root), expected)
+
+
+def test_unhandled_failures(spark, root):
+    stored, runs, expected = rows(root, "workflow_entity"), recent_by_workflow(root), []
+    for w in stored:
+        settings = parsed(w["settings"])
+        target = settings.get("errorWorkflow") if isinstance(settings, dict) else None
+        target = target if isinstance(target, str) and target else None
+        starts = [s for bad, s in runs[w["id"]] if bad]
+        if starts and target not in {v["id"] for v in stored}:
+            expected.append((w["id"], w["name"], w["active"], "deleted" if target else "none_set", target, len(starts), max(starts)))
+    same(jobs.unhandled_failures(spark, root), expected)
+
+
+def test_deleted_error_workflows(spark):
+    # made-up workflows: one calls a deleted error workflow, one a stored one, one none
+    settings = {"a": '{"errorWorkflow":"gone"}', "b": '{"errorWorkflow":"a"}', "c": '{"errorWorkflow":5}'}
+    at = dt.datetime(2024, 5, 20, tzinfo=UTC)
+    wf = spark.createDataFrame([(i, i, True, at, at, None, None, s) for i, s in settings.items()], TABLES["workflow_entity"])
+    ex = spark.createDataFrame([(n, i, False, "cli", at, None, None, None) for n, i in enumerate("abcc")], TABLES["execution_entity"])
+    same(unhandled_failures(wf, ex, AS_OF), [("a", "a", True, "deleted", "gone", 1, at), ("c", "c", True, "none_set", None, 2, at)])
