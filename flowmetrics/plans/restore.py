@@ -19,7 +19,7 @@ def restore_workflows(spark: SparkSession, folder: str, out_root: str) -> DataFr
     not tell when a workflow was made or edited, so those times are NULL. ``quarantine`` lists the
     files that are no workflow document, with a reason.
     """
-    documents = read_workflows(read_export_files(spark, folder)).checkpoint()
+    documents = read_workflows(read_export_files(spark, folder, pattern=None)).checkpoint()
     reason = F.lit("not a JSON object with a string id")
     write_table(documents.where(F.col("workflow").isNull()).select("path", reason.alias("reason")), f"{out_root}/quarantine")
     found = latest_workflows(documents).checkpoint()
