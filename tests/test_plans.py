@@ -18,10 +18,12 @@ READS_PAYLOAD = {
     "failing_nodes",
     "data_retention_candidates",
     "load_run_table",
+    "external_host_usage",
+    "node_execution_times",
 }
 
-#: Jobs with a Python step on executors: Unicode normalisation and file landing.
-USES_PYTHON = {"tag_name_conflicts", "workflow_name_collisions"}
+#: Jobs with a Python step on executors: Unicode normalisation, and mending ill-shaped payloads.
+USES_PYTHON = {"tag_name_conflicts", "workflow_name_collisions", "node_execution_times"}
 
 #: Jobs that write tables or run streams before returning; their plans are checked elsewhere.
 WRITERS = {
