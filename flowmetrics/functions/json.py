@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,7 +131,7 @@ def run_error_text(field: str) -> Column:
 
 
 def _repaired(texts: pa.Array) -> pa.Array:
-    """Run payloads with null in place of whatever is not of the expected shape; null if not an object."""
+    """Documents with a run's payload in ``run``, with null in place of whatever has not the expected shape."""
 
     def part(value, kind):
         return value if isinstance(value, kind) else None
@@ -152,34 +152,37 @@ def _repaired(texts: pa.Array) -> pa.Array:
 
     def repaired(text):
         try:
-            document = json.loads(text)
+            document = json.loads(text)["run"]
         except (ValueError, RecursionError):
-            return None
+            return None  # malformed, which is most often a payload that was cut
         nodes = part((part(part(document, dict) and document.get("resultData"), dict) or {}).get("runData"), dict) or {}
         kept = {name: [execution(x) for x in value] for name, value in nodes.items() if isinstance(value, list)}
-        return json.dumps({"resultData": {"runData": kept}})
+        return json.dumps({"run": {"resultData": {"runData": kept}}})
 
     return pa.array([None if t is None else repaired(t) for t in texts.to_pylist()], pa.string())
 
 
-def node_executions(fields: str, col: str = "data") -> Column:
-    """Map from node name to the list of its executions in a run's payload; NULL if there is none.
+def node_executions(runs: DataFrame, fields: str, col: str = "data") -> DataFrame:
+    """``runs`` with one row for each node in a run's payload ``col``: ``node_name`` and ``executions``, a list.
 
     ``fields`` names the parts read of every execution: ``executionTime bigint``, or ``data`` down to an
     item's ``json``. Ill-shaped parts are NULL and hide no other. Only payloads that hold such parts
-    go through Python; the others are parsed once, whatever their length.
+    go through Python; the others are parsed once, whatever their length. The payload itself is dropped.
     """
     kind = f"struct<run:struct<resultData:struct<runData:map<string,array<struct<{fields}>>>>>,_corrupt_record:string>"
 
     def parse(text: Column) -> Column:
-        # Inside another document, text after the payload's end is an error. Without an option, the parts
-        # that are not asked for would be left out of the schema, and their errors with them.
-        return F.from_json(F.concat(F.lit('{"run":'), text, F.lit("}")), kind, {"mode": "PERMISSIVE"})
-
-    first = parse(F.col(col))
-    odd = F.when(first["_corrupt_record"].isNotNull(), F.col(col))
-    second = parse(F.arrow_udf(_repaired, "string")(odd))
-    return F.coalesce(F.when(odd.isNull(), first["run"]), second["run"])["resultData"]["runData"]
+        # without an option, the parts that are not asked for would be left out, and their errors with them
+        return F.from_json(text, kind, {"mode": "PERMISSIVE"})
+
+    # inside another document, text after the payload's end is an error
+    first = parse(F.concat(F.lit('{"run":'), F.col(col), F.lit("}"))).alias("_first")
+    kept = [c for c in runs.columns if c != col]
+    parsed = runs.select(*kept, first)
+    second = parse(F.arrow_udf(_repaired, "string")("_first._corrupt_record")).alias("_second")
+    both = parsed.select(*kept, "_first", second)
+    run = F.when(F.col("_first._corrupt_record").isNull(), F.col("_first.run")).otherwise(F.col("_second.run"))
+    return both.select(*kept, F.explode(run["resultData"]["runData"]).alias("node_name", "executions"))
 
 
 def json_string_at(text, path: str) -> Column:
