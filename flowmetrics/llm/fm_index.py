@@ -64,16 +64,20 @@ class FMIndex:
         self._places = np.where(self._sampled, order, 0)
 
     def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ranges of suffixes that begin with each row of ``phrases``."""
-        lo = np.zeros(len(phrases), np.int64)
-        hi = np.full(len(phrases), len(self._bwt), np.int64)
-        known = len(self._first) - 1
-        for words in phrases.T[::-1] + 1:
-            missing = words >= known
-            words = np.where(missing, 0, words)
-            lo = self._first[words] + self._tree.rank(words, lo)
-            hi = np.where(missing, lo, self._first[words] + self._tree.rank(words, hi))
-        return lo, np.maximum(lo, hi)
+        """Ranges of suffixes that begin with each row of ``phrases``; from 0 to 0 where none does."""
+        lo, hi = np.zeros((2, len(phrases)), np.int64)
+        left = np.arange(len(phrases))  # phrases whose end has been found
+        begins, ends = np.zeros(len(phrases), np.int64), np.full(len(phrases), len(self._bwt))
+        for column in range(phrases.shape[1] - 1, -1, -1):
+            words = phrases[left, column].astype(np.int64) + 1
+            known = words < len(self._first) - 1
+            left, words = left[known], words[known]
+            begins = self._first[words] + self._tree.rank(words, begins[known])
+            ends = self._first[words] + self._tree.rank(words, ends[known])
+            some = ends > begins
+            left, begins, ends = left[some], begins[some], ends[some]
+        lo[left], hi[left] = begins, ends
+        return lo, hi
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
         """Places in the text of the suffixes at ``rows``."""

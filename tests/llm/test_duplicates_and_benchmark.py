@@ -52,7 +52,7 @@ def test_benchmark_passages_equal_a_full_comparison(spark):
     rows += [(50, items[4][1]), (50, items[4][1]), *((i, t) for i, t in odd_texts() if i != 8)]
     docs = documents(spark, rows).selectExpr("*", "'x' as hit0", "1 as n_words")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for options in ({}, {"slice_bytes": 300, "shard_words": 50}):
+    for options in ({}, {"slice_words": 60, "shard_words": 50}):
         found = find_benchmark(docs, benchmark, **options).collect()
         assert len(found) == len(rows)
         for r in found:
