@@ -1,10 +1,16 @@
 """Token counts of whole texts, huge ones in overlapping chunks.
 
 A huge text is encoded chunk by chunk, each chunk reaching into the next. The two encodings of an
-overlap are spliced at a word start where neither has a token across it: a single space between
-two non-space characters, which no merge of the supported vocabularies crosses. Where an overlap
-has no such place, it is widened, in the end to the whole rest of the text, so the count always
-equals that of the text encoded at once.
+overlap are spliced where the text encoded at once is sure to have a border as well:
+
+* For byte pairs merged by rank, before a token that both encodings have. A run of tokens is the
+  encoding of its text if that is true of every two neighbours, and here each two are neighbours in
+  one of the encodings. This needs no spaces in the text.
+* For other vocabularies, at a word start where neither has a token across it: a single space
+  between two non-space characters, which no token crosses.
+
+Where an overlap has no such place, it is widened, in the end to the whole rest of the text, so the
+count always equals that of the text encoded at once.
 """
 
 from __future__ import annotations
@@ -21,7 +27,20 @@ from flowmetrics.llm.tokens import Encoder, encoder
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 
 
-def _splice(text: str, lo: int, hi: int, left, right) -> int | None:
+def _shared_token(lo: int, hi: int, left, right) -> int | None:
+    """Start of the last token between ``lo`` and ``hi`` that both encodings have."""
+
+    def tokens(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        # parts of one character all have its place, so they can't be told apart
+        apart = np.concatenate(([True], ends[:-1] <= starts[1:], [True]))
+        return starts[apart[1:] & apart[:-1] & (starts >= lo) & (ends <= hi)]
+
+    ends = [dict(zip(x[0].tolist(), x[1].tolist())) for x in (left, right)]
+    both = np.intersect1d(tokens(*left), tokens(*right), assume_unique=True)
+    return next((p for p in reversed(both.tolist()) if ends[0][p] == ends[1][p]), None)
+
+
+def _word_start(text: str, lo: int, hi: int, left, right) -> int | None:
     """Last word start in ``text[lo:hi]`` that no token of either encoding crosses."""
     places = np.asarray([m.start() for m in _WORD_START.finditer(text, lo, hi)], dtype=np.int64)
     for starts, ends in (left, right):
@@ -41,11 +60,14 @@ def count_in_chunks(model: Encoder, text: str, chunk: int, overlap: int) -> int:
         wide, cut = overlap, None
         while cut is None:
             begin = max(low, end - wide)
+            if len(here[0]):  # at a token's start, so that repetitive texts are cut alike
+                begin = int(here[0][max(0, np.searchsorted(here[0], begin, side="right") - 1)])
             stop = min(len(text), begin + max(chunk, 2 * wide))
             after = tuple(x + begin for x in model.spans(text[begin:stop]))
             # what a chunk was cut from may change the tokens at its very edges
-            cut = _splice(text, max(begin, counted) + 1, end - 1, here, after)
-            if cut is None and begin == low:
+            inner = max(begin, counted) + 1, end - 1
+            cut = _shared_token(*inner, here, after) if model.merges else _word_start(text, *inner, here, after)
+            if cut is None and begin <= low:
                 break
             wide *= 2
         if cut is not None:

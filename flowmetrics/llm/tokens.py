@@ -69,6 +69,7 @@ class Encoder:
 
     def __init__(self, path: str):
         self.added = None
+        self.merges = False  # whether tokens are byte pairs merged by rank alone
         if path.endswith(".model"):
             from sentencepiece import SentencePieceProcessor
 
@@ -76,6 +77,7 @@ class Encoder:
             self._by_piece = False
             return
         from tokenizers import Tokenizer
+        from tokenizers.processors import ByteLevel
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._model = Tokenizer.from_file(path)
@@ -87,6 +89,9 @@ class Encoder:
             and not spec["pre_tokenizer"].get("add_prefix_space")
             and not spec["normalizer"]
         )
+        self.merges = self._by_piece and spec["model"]["type"] == "BPE" and not spec["model"].get("ignore_merges")
+        if self._by_piece:
+            self._model.post_processor = ByteLevel(trim_offsets=False)  # spaces belong to their tokens' places
         if words := [t["content"] for t in spec["added_tokens"]]:
             self.added = re.compile("(" + "|".join(map(re.escape, words)) + ")")
         ranks = _rank_table(spec) if self._by_piece else None

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -37,6 +38,20 @@ def test_chunks_count_like_the_whole_text(name):
         assert count_in_chunks(model, text, 200, 10) == len(model.ids(text)) // 4
 
 
+def test_texts_without_spaces_are_encoded_less_than_twice(monkeypatch):
+    model, draw, sizes = encoder(tokenizer_file("byte_bpe_50k.json")), random.Random(4), []
+    spans = model.spans
+    monkeypatch.setattr(model, "spans", lambda text: sizes.append(len(text)) or spans(text))
+    signs = [chr(c) for c in range(0x4E00, 0x5200)]
+    for text in [
+        "".join(draw.choices(signs, k=60_000)), "".join(draw.choices("acgt", k=60_000)), "ab" * 30_000, "a" * 60_000,
+        "".join(draw.choices("0123456789abcdef", k=60_000)), "".join(draw.choices("ab'sr \n\t!é", k=60_000)), "\n" * 60_000,
+    ]:
+        sizes.clear()
+        assert count_in_chunks(model, text, 4000, 200) == len(library_ids(text))
+        assert sum(sizes) < 2 * len(text)
+
+
 def test_counts_of_odd_documents(spark):
     docs = documents(spark, odd_texts()).selectExpr("*", "'old' as n_tokens", "1 as extra")
     rows = count_tokens(docs, tokenizer_file("byte_bpe_50k.json")).collect()
