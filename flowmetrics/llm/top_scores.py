@@ -9,12 +9,16 @@ value leave the blocks, at most k of each, and ties are broken by id.
 
 from __future__ import annotations
 
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BINS = 512
+#: Query blocks that meet the same copy of the candidates; a task holds a histogram of 2 MB for each.
+COLUMN_BLOCKS = 64
 _EXACT = 2**53  # products of doubles are exact integers below this
 
 
@@ -94,7 +98,7 @@ def _histograms(shift: int):
                     found[row["block"]][2] += counts
                 else:
                     found[row["block"]] = [row["lo"], row["left"], counts]
-                if len(found) > 16:
+                if len(found) > COLUMN_BLOCKS:
                     yield _state({k: found.pop(k) for k in list(found)})
         yield _state(found)
 
@@ -183,19 +187,22 @@ def top_scores(
     step = BINS.bit_length() - 1
     passes = max(1, -(-(highest - lowest).bit_length() // step))
 
-    # a grid of cells, so that neither side has to be whole anywhere
-    wide = size["q"]["n"] or 1
-    deep = max(1, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")) // wide)
+    # A grid of cells, so that neither side has to be whole anywhere. Candidates are copied once for each
+    # column and queries once for each row, so both numbers stay near the square root of the tasks.
+    tasks, blocks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), size["q"]["n"] or 1
+    wide = min(blocks, max(isqrt(tasks), -(-blocks // COLUMN_BLOCKS)))
+    deep = max(1, tasks // wide)
     cells = sides["c"].drop("block").withColumn("across", F.explode(F.sequence(F.lit(0), F.lit(wide - 1)))) \
         .withColumn("down", F.pmod(F.xxhash64("c_ids"), F.lit(deep)).cast("int"))
     # only the numbers of the blocks meet in one task, never their rows
-    rank = (F.row_number().over(Window.orderBy("block")) - 1).cast("int")
+    rank = ((F.row_number().over(Window.orderBy("block")) - 1) % wide).cast("int")
     numbered = sides["q"].join(sides["q"].select("block", rank.alias("across")), "block")
 
     def meet(state: DataFrame | None) -> DataFrame:
         rows = numbered.join(state.select("block", "lo", "left"), "block") if state is not None else start
-        return rows.withColumn("down", F.explode(F.sequence(F.lit(0), F.lit(deep - 1)))) \
-            .join(cells, ["dim", "across", "down"])
+        # candidates stream past the queries of their cell, which are the side that a join keeps in memory
+        return cells.join(
+            rows.withColumn("down", F.explode(F.sequence(F.lit(0), F.lit(deep - 1)))), ["dim", "across", "down"])
 
     def fill(value: int):
         def same(ids: pa.Array) -> pa.Array:
