@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return the columns of ``docs``. :func:`run` writes every stage's result and reads it back, so
-a lost executor costs no more than the stage at hand.
+a lost executor costs no more than the stage at hand; only the last result is kept.
 """
 
 from __future__ import annotations
@@ -20,12 +20,20 @@ from flowmetrics.llm.packing import pack_documents
 from flowmetrics.llm.secret_scan import redact, scan_secrets
 from flowmetrics.llm.tokens import tokenizer_file
 from flowmetrics.session import work_dir
+from flowmetrics.sources.files import remove
 from flowmetrics.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is clear, with that language in ``lang``."""
-    found = identify_language(docs, learn_languages(docs))
+    """Documents whose language is clear, with that language in ``lang``.
+
+    Languages are learned from the labelled documents. Where none is labelled, no document can be
+    rejected, and all stay as they are.
+    """
+    content = learn_languages(docs)
+    if not content:
+        return docs
+    found = identify_language(docs, content)
     return found.where("accepted").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
@@ -39,14 +47,14 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     found = find_benchmark(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
     clean = found.withColumn("text", cut_words(F.col("text"), F.col("benchmark_spans")))
     emptied = (F.size("benchmark_spans") > 0) & ~F.col("text").rlike(r"[\p{L}\p{N}]")
-    return clean.where(~emptied).withColumn("n_chars", _length(docs)).select(*docs.columns)
+    return _measured(clean.where(~emptied), docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials in their texts masked."""
     found = scan_secrets(docs)
     clean = found.withColumn("text", redact(F.col("text"), F.col("secret_spans")))
-    return clean.withColumn("n_chars", _length(docs)).select(*docs.columns)
+    return _measured(clean, docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +62,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pack_documents(docs, tokenizer_file(TOKENIZER))
 
 
-def _length(docs: DataFrame):
-    return F.length("text").cast(docs.schema["n_chars"].dataType)
+def _measured(clean: DataFrame, docs: DataFrame) -> DataFrame:
+    """``clean`` with the columns of ``docs``, of which ``n_chars``, if there, is counted anew."""
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(*docs.columns)
 
 
 STAGES = [
@@ -71,7 +82,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Packed sequences of the documents in ``sf_dir``, through all stages."""
     folder = f"{work_dir(spark)}/corpus/{uuid4().hex}"
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    before = None
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+        if before:
+            remove(spark, f"{folder}/{before}")  # written above, and read for the last time
+        before = name
     return docs

@@ -41,3 +41,12 @@ def test_stages_take_an_empty_table(spark, scratch):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     docs = spark.createDataFrame([], SCHEMA)
     assert [stage(spark, docs, scratch).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
+
+
+def test_documents_without_any_label_stay(spark, scratch):
+    rows = [(i, sentences(i, "en", 30), None, i) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, other long")
+    spark.createDataFrame([(1, sentences(2, "en", 30))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch).checkpoint()
+    assert {r.doc_id for r in docs.collect()} == {0, 1, 3, 4}
