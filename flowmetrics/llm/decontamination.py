@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -43,22 +44,24 @@ def _runs(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-class _Numbers(dict):
-    """Numbers of words by their hashes, 0 for words that no item has; common words are remembered."""
+class _Numbers:
+    """Numbers of words by their hashes; the words met first, frequent ones among them, are remembered."""
 
     def __init__(self, known: np.ndarray):
-        super().__init__()
-        self._known = known
-
-    def __missing__(self, word: bytes) -> int:
-        code = np.uint64(xxh3_64_intdigest(word))
-        at = int(np.searchsorted(self._known, code))
-        number = at + 1 if at < len(self._known) and self._known[at] == code else 0
-        if len(word) <= 64:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = number
-        return number
+        self._known, self._met = known, {}
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        """The number of each word, 0 where no item has it."""
+        found = np.fromiter(map(self._met.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(found < 0)
+        if len(new):
+            names = [words[i] for i in new.tolist()]
+            codes = np.fromiter(map(xxh3_64_intdigest, names), np.uint64, len(names))
+            at = np.minimum(np.searchsorted(self._known, codes), len(self._known) - 1)
+            found[new] = np.where(self._known[at] == codes, at + 1, 0)
+            if (room := REMEMBERED - len(self._met)) > 0:
+                self._met.update((w, n) for w, n in zip(names[:room], found[new].tolist()) if len(w) <= 64)
+        return found
 
 
 class Phrases:
@@ -100,7 +103,7 @@ class Shard:
         self.counts.append(len(words))
         if not self.phrases.shortest:
             return
-        numbers = np.fromiter(map(self.phrases.numbers.__getitem__, words), np.int64, len(words))
+        numbers = self.phrases.numbers.of(words)
         edges = np.flatnonzero(np.diff(np.concatenate(([0], numbers != 0, [0]))))
         begins, ends = edges[::2], edges[1::2]
         long_enough = ends - begins >= self.phrases.shortest
