@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetrics.functions.columns import REPORT_AS_OF as AS_OF
+from flowmetrics.functions.time import utc_date
 from flowmetrics.operators import activity as A
 from flowmetrics.operators import catalogue as C
 from flowmetrics.operators import documents as D
 from flowmetrics.operators import export_documents as H
 from flowmetrics.operators import executions as E
 from flowmetrics.operators import exports as X
+from flowmetrics.operators import follow_up as W
 from flowmetrics.operators import graph as G
 from flowmetrics.operators import impact as I
 from flowmetrics.operators import models as M
@@ -33,7 +35,7 @@ from flowmetrics.operators import uploads as U
 from flowmetrics.operators.concurrency import peak_concurrency as daily_peaks
 from flowmetrics.plans import refresh, rollup, snapshot
 from flowmetrics.plans.restore import merge_latest_exports
-from flowmetrics.plans.tables import write_table
+from flowmetrics.plans.tables import publish_table, upsert, write_table
 from flowmetrics.schemas import OPERATIONAL
 from flowmetrics.session import work_dir
 from flowmetrics.sources.tables import load_table, table_path
@@ -204,6 +206,13 @@ def output_field_profile(spark, root):
     return P.output_field_profile(_runs(spark, root), AS_OF)
 
 
+def run_output_items(spark, root):
+    table = f"{_area(spark, root, 'run_output_items')}/items"
+    items = P.run_output_items(_runs(spark, root)).withColumn("day", utc_date("startedAt"))
+    upsert(spark, items.checkpoint(), table, ["run_id"], "day")  # a run landed again replaces its items
+    return spark.read.parquet(table).drop("day")
+
+
 def edit_failure_impact(spark, root):
     return I.edit_failure_impact(_wf(spark, root), _runs(spark, root))
 
@@ -224,6 +233,11 @@ def data_retention_candidates(spark, root):
     return A.data_retention_candidates(_wf(spark, root), _runs(spark, root))
 
 
+def purge_run_payloads(spark, root):
+    purged = A.purge_run_payloads(_wf(spark, root), _runs(spark, root))
+    return publish_table(purged, f"{_area(spark, root, 'purge_run_payloads')}/runs")
+
+
 def workflow_health_scorecard(spark, root):
     return A.workflow_health_scorecard(
         _wf(spark, root),
@@ -376,6 +390,10 @@ def workflow_depth_summary(spark, root):
     return G.workflow_depth_summary(_wf(spark, root))
 
 
+def workflow_loops(spark, root):
+    return G.workflow_loops(_wf(spark, root))
+
+
 def workflow_clusters(spark, root):
     work_dir(spark)  # node types are kept in the checkpoint folder while the model learns
     return M.workflow_clusters(_wf(spark, root))
@@ -451,6 +469,16 @@ def uploaded_orders_daily_totals(spark, root):
     return U.uploaded_orders_daily_totals(load_uploaded_orders(spark, root))
 
 
+def submission_processing(spark, root):
+    work_dir(spark)  # each submission's run is kept in the checkpoint folder while it is counted
+    return W.submission_processing(*_uploads(spark, root), _runs(spark, root), AS_OF)
+
+
+def uploaded_order_trace(spark, root):
+    orders = load_uploaded_orders(spark, root)
+    return W.uploaded_order_trace(orders, _t(spark, root, "form_submissions"), _runs(spark, root), AS_OF)
+
+
 def upload_intake_stream(spark, root):
     area = _area(spark, root, "upload_intake_stream")
     subs = _t(spark, root, "form_submissions")

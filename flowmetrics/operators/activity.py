@@ -549,6 +549,26 @@ def data_retention_candidates(wf: DataFrame, ex: DataFrame) -> DataFrame:
     )
 
 
+def purge_run_payloads(wf: DataFrame, ex: DataFrame) -> DataFrame:
+    """All runs, one row per id, without the payloads that their workflow's settings say need not be kept.
+
+    ``purged`` marks the payloads removed here. A failed run that waits or has not stopped is not over and
+    keeps its payload. Payloads go before copies are removed, so that they never travel.
+    """
+    settings = _retention(wf).groupBy("workflowId").agg(
+        F.bool_or(F.col("save_success_data") == "none").alias("_no_successes"),
+        F.bool_or(F.col("save_error_data") == "none").alias("_no_failures"),
+    ).where("_no_successes OR _no_failures")
+    over = F.col("waitTill").isNull() & F.col("stoppedAt").isNotNull()
+    unneeded = F.coalesce((succeeded() & F.col("_no_successes")) | (failed() & over & F.col("_no_failures")), F.lit(False))
+    kept = [F.when(~unneeded, F.col("data")).alias("data") if c == "data" else F.col(c) for c in ex.columns]
+    return (
+        ex.join(settings, "workflowId", "left")
+        .select(*kept, (unneeded & F.col("data").isNotNull()).alias("purged"))
+        .dropDuplicates(["id"])
+    )
+
+
 def workflow_health_scorecard(
     wf: DataFrame,
     ex: DataFrame,

@@ -1,4 +1,4 @@
-"""Reachability over each workflow's node graph, computed inside the workflow's row.
+"""Reachability and loops in each workflow's node graph, computed inside the workflow's row.
 
 A workflow's vertices (distinct node names) and edges live in one document, so shortest
 depths and cycle detection need no join or shuffle: they are fixed-point iterations over
@@ -8,6 +8,7 @@ arrays with Spark's higher-order functions, at most ``|V|`` rounds of relaxing e
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,14 +60,19 @@ _CYCLE_SQL = (
 )
 
 
-def _graphs(wf: DataFrame) -> DataFrame:
+def _vertices(wf: DataFrame, *kept: str) -> DataFrame:
+    """Distinct node names ``v`` and all connection entries ``edges`` of each workflow."""
     parsed = wf.select(
         F.col("id").alias("workflow_id"),
+        *kept,
         parse_nodes("nodes", ("name",)).alias("n"),
         parse_connections("connections").alias("conn"),
-    ).select("workflow_id", "n", edge_array("conn").alias("edges"))
-    with_v = parsed.select("workflow_id", "edges", F.expr(_GRAPH_SQL["v"]).alias("v"))
-    graph = with_v.select("workflow_id", "v", F.expr(_GRAPH_SQL["e"]).alias("e"))
+    ).select("workflow_id", *kept, "n", edge_array("conn").alias("edges"))
+    return parsed.select("workflow_id", *kept, "edges", F.expr(_GRAPH_SQL["v"]).alias("v"))
+
+
+def _graphs(wf: DataFrame) -> DataFrame:
+    graph = _vertices(wf).select("workflow_id", "v", F.expr(_GRAPH_SQL["e"]).alias("e"))
     graph = graph.select("workflow_id", "v", F.expr(_INCOMING_SQL).alias("inc"))
     return graph.select("workflow_id", "v", "inc", F.expr(_DEPTH_SQL).alias("depth"))
 
@@ -98,3 +104,67 @@ def workflow_depth_summary(wf: DataFrame) -> DataFrame:
             F.expr(_CYCLE_SQL).alias("has_cycle"),
         )
     )
+
+
+def find_loops(names: list[str], edges: list[tuple[str, str]]) -> list[dict]:
+    """Largest groups of ``names`` that all reach each other, with the number of names outside that they lead to.
+
+    Depth-first once along the edges and once against them, without recursion, in time linear in the
+    graph. A single name is a loop only with an edge to itself; edges of other names are ignored.
+    """
+    after: dict[str, list[str]] = {name: [] for name in names}
+    before: dict[str, list[str]] = {name: [] for name in names}
+    for source, target in edges:
+        if source in after and target in after:
+            after[source].append(target)
+            before[target].append(source)
+    finished, seen = [], set()
+    for root in names:
+        path = [] if root in seen else [(root, iter(after[root]))]
+        seen.add(root)
+        while path:
+            name, targets = path[-1]
+            step = next((t for t in targets if t not in seen), None)
+            if step is None:
+                finished.append(name)
+                path.pop()
+            else:
+                seen.add(step)
+                path.append((step, iter(after[step])))
+    loops, taken = [], set()
+    for root in reversed(finished):
+        if root in taken:
+            continue
+        group, open_names = {root}, [root]
+        while open_names:
+            new = set(before[open_names.pop()]) - taken - group
+            group |= new
+            open_names.extend(new)
+        taken |= group
+        if len(group) > 1 or root in after[root]:
+            exits = {t for name in group for t in after[name]} - group
+            loops.append({"node_names": sorted(group), "exits": len(exits)})
+    return loops
+
+
+def _loops(names: pa.Array, edges: pa.Array) -> pa.Array:
+    kind = pa.list_(pa.struct([("node_names", pa.list_(pa.string())), ("exits", pa.int64())]))
+    pairs = ([(e["source_node"], e["target_node"]) for e in row] for row in edges.to_pylist())
+    return pa.array([find_loops(v, e) for v, e in zip(names.to_pylist(), pairs)], kind)
+
+
+def workflow_loops(wf: DataFrame) -> DataFrame:
+    """Loops in each workflow's node graph, with the number of nodes outside to which each leads.
+
+    A loop without exits never ends by itself. Only workflows with both nodes and connections reach the
+    Python helper, each as one row.
+    """
+    ends = F.transform("edges", lambda e: F.struct(e["source_node"].alias("source_node"), e["target_node"].alias("target_node")))
+    loops = F.arrow_udf(_loops, "array<struct<node_names:array<string>,exits:bigint>>")("v", "ends")
+    return (
+        _vertices(wf, "active")
+        .where((F.size("v") > 0) & (F.size("edges") > 0))
+        .select("workflow_id", "active", "v", ends.alias("ends"))
+        .select("workflow_id", "active", F.explode(loops).alias("loop"))
+        .select("workflow_id", F.col("loop.node_names")[0].alias("first_node"), "loop.node_names", "loop.exits", "active")
+    )

@@ -30,6 +30,30 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
         df.write.mode("overwrite").parquet(path)
 
 
+def publish_table(df: DataFrame, root: str) -> DataFrame:
+    """Replace the table published under ``root`` with ``df``; until that is written whole, the former one holds.
+
+    Versions take turns in two folders, so ``df`` may read the published table. A version counts once its
+    number is in the list of versions, which is added last.
+    """
+    spark = df.sparkSession
+    version = _published_version(spark, root) + 1
+    df.write.mode("overwrite").parquet(f"{root}/{version % 2}")
+    spark.range(version, version + 1, 1, 1).toDF("version").write.mode("append").parquet(f"{root}/_versions")
+    return published_table(spark, root)
+
+
+def _published_version(spark: SparkSession, root: str) -> int:
+    if not exists(spark, f"{root}/_versions"):
+        return 0
+    return spark.read.schema("version bigint").parquet(f"{root}/_versions").agg(F.max("version")).first()[0] or 0
+
+
+def published_table(spark: SparkSession, root: str) -> DataFrame:
+    """The table that :func:`publish_table` last wrote whole under ``root``."""
+    return spark.read.parquet(f"{root}/{_published_version(spark, root) % 2}")
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace only the partitions of ``path`` for which ``df`` has rows."""
     (
@@ -66,10 +90,10 @@ def _in_range(current: DataFrame, changes: DataFrame, key: list[str]) -> DataFra
 
 
 def upsert(spark: SparkSession, changes: DataFrame, path: str, key: list[str], partition_by: str) -> None:
-    """Merge ``changes`` (at most one row per key) into the table at ``path``, by ``key``.
+    """Merge ``changes`` into the table at ``path``: its rows replace all that the table has for their keys.
 
-    A changed key's old row is removed from whatever partition held it, also from one that it
-    leaves empty, and only the partitions holding old or new rows are rewritten. A repeated
+    A changed key's old rows are removed from whatever partition held them, also from one that
+    this leaves empty, and only the partitions holding old or new rows are rewritten. A repeated
     merge after a crash finishes what the first one left. The set of touched partitions is
     collected to the driver: it is bounded by the partition values one change set spans.
     """
