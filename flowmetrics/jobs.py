@@ -34,6 +34,7 @@ from flowmetrics.operators import structure as S
 from flowmetrics.operators import uploads as U
 from flowmetrics.operators.concurrency import peak_concurrency as daily_peaks
 from flowmetrics.plans import refresh, rollup, snapshot
+from flowmetrics.plans.backup import backup_workflows
 from flowmetrics.plans.restore import merge_latest_exports
 from flowmetrics.plans.tables import publish_table, upsert, write_table
 from flowmetrics.schemas import OPERATIONAL
@@ -423,6 +424,12 @@ def workflow_version_history(spark, root):
     return H.workflow_version_history(_t(spark, root, "workflow_exports"))
 
 
+def backup_workflow_files(spark, root):
+    area = _area(spark, root, "backup_workflow_files")
+    bridge, tags = _t(spark, root, "workflows_tags_tag_entity"), _t(spark, root, "tag_entity")
+    return backup_workflows(_wf(spark, root), bridge, tags, f"{area}/folder", f"{area}/tables", AS_OF[:10])
+
+
 def export_drift(spark, root):
     return X.export_drift(_t(spark, root, "workflow_exports"), _wf(spark, root))
 
