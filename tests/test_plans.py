@@ -20,17 +20,18 @@ READS_PAYLOAD = {
     "load_run_table",
     "external_host_usage",
     "node_execution_times",
+    "uploaded_order_trace",
 }
 
-#: Jobs with a Python step on executors: Unicode normalisation, and mending ill-shaped payloads.
-USES_PYTHON = {"tag_name_conflicts", "workflow_name_collisions", "node_execution_times"}
+#: Jobs with a Python step on executors: Unicode normalisation, mending ill-shaped payloads or reading files, and finding loops.
+USES_PYTHON = {"tag_name_conflicts", "workflow_name_collisions", "node_execution_times", "uploaded_order_trace", "workflow_loops"}
 
 #: Jobs that write tables or run streams before returning; their plans are checked elsewhere.
 WRITERS = {
     "ingest_workflow_exports", "latest_workflow_from_exports", "land_uploaded_files", "load_uploaded_orders",
     "uploaded_orders_daily_totals", "upload_intake_stream", "quarantine_invalid_runs", "snapshot_operational_tables",
     "incremental_run_ingest", "streaming_hourly_run_counts", "daily_workflow_rollup", "dashboard_refresh",
-    "run_failure_model", "workflow_clusters",
+    "run_failure_model", "workflow_clusters", "run_output_items", "purge_run_payloads", "backup_workflow_files",
 }
 
 REPORTS = sorted(
