@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from flowmetrics import jobs
 from flowmetrics.functions.columns import REPORT_AS_OF
 from flowmetrics.functions.time import hour_start
 from flowmetrics.sources.tables import load_table
@@ -89,3 +90,17 @@ def test_upload_intake_survives_restart(spark, sf001, scratch):
     for sid, (status, n) in checked.items():
         assert got[sid][:2] == (status, n)
         assert got[sid][2:] == landed.get(sid, (None, None, None))
+
+
+def _in_files(spark, source, root, name, order):
+    """Write table ``name`` of ``source`` under ``root`` as a folder of three files; return ``root``."""
+    table = load_table(spark, name, root=source)
+    table.repartitionByRange(3, order).write.parquet(os.path.join(root, f"{name}.parquet"))
+    return root
+
+
+def test_run_ingest_reads_a_table_of_many_files(spark, sf001, scratch):
+    root = _in_files(spark, sf001, scratch, "execution_entity", "id")
+    got = jobs.incremental_run_ingest(spark, root)
+    want = load_table(spark, "execution_entity", root=sf001).dropDuplicates(["id"])
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
