@@ -104,3 +104,20 @@ def test_run_ingest_reads_a_table_of_many_files(spark, sf001, scratch):
     got = jobs.incremental_run_ingest(spark, root)
     want = load_table(spark, "execution_entity", root=sf001).dropDuplicates(["id"])
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_hourly_counts_read_a_table_of_many_files(spark, sf001, scratch):
+    root = _in_files(spark, sf001, scratch, "execution_entity", "id")
+    got = jobs.streaming_hourly_run_counts(spark, root).collect()
+    ex = load_table(spark, "execution_entity", root=sf001).where(F.col("startedAt") <= F.lit(REPORT_AS_OF).cast("timestamp"))
+    assert got and sum(r.runs for r in got) == ex.select("id").distinct().count()
+    assert sum(r.failed for r in got) == ex.where("NOT finished").select("id").distinct().count()
+
+
+def test_upload_intake_reads_a_table_of_many_files(spark, sf001, scratch):
+    root = _in_files(spark, sf001, scratch, "uploaded_files", "submission_id")
+    load_table(spark, "form_submissions", root=sf001).write.parquet(os.path.join(root, "form_submissions.parquet"))
+    got = jobs.upload_intake_stream(spark, root).drop("target_path")  # this names the input's own output folder
+    want = jobs.upload_intake_stream(spark, sf001).drop("target_path")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert got.where("landed").count()
