@@ -27,7 +27,7 @@ from flowmetrics.functions.ranks import nearest_rank
 from flowmetrics.functions.sequences import ordered_context, time_bucket
 from flowmetrics.functions.time import utc_date, utc_month_start, whole_units_between
 from flowmetrics.operators.documents import workflow_nodes
-from flowmetrics.operators.runs import distinct_runs
+from flowmetrics.operators.runs import by_run, distinct_runs
 
 
 def _workflows(wf: DataFrame, *cols: str) -> DataFrame:
@@ -562,11 +562,9 @@ def purge_run_payloads(wf: DataFrame, ex: DataFrame) -> DataFrame:
     over = F.col("waitTill").isNull() & F.col("stoppedAt").isNotNull()
     unneeded = F.coalesce((succeeded() & F.col("_no_successes")) | (failed() & over & F.col("_no_failures")), F.lit(False))
     kept = [F.when(~unneeded, F.col("data")).alias("data") if c == "data" else F.col(c) for c in ex.columns]
-    return (
-        ex.join(settings, "workflowId", "left")
-        .select(*kept, (unneeded & F.col("data").isNotNull()).alias("purged"))
-        .dropDuplicates(["id"])
-    )
+    judged = ex.join(settings.hint("shuffle_hash"), "workflowId", "left")  # no sort of payloads
+    judged = judged.select(*kept, (unneeded & F.col("data").isNotNull()).alias("purged"))
+    return by_run(judged).dropDuplicates(["id"])
 
 
 def workflow_health_scorecard(

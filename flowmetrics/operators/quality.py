@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowmetrics.functions.columns import instant
+from flowmetrics.operators.runs import by_run
 
 #: Reasons in the order they are tested; the first that holds is reported.
 REASONS = ("missing_workflow", "unknown_workflow", "unknown_status", "future_start", "negative_duration")
@@ -31,4 +32,4 @@ def quarantine_invalid_runs(ex: DataFrame, wf: DataFrame, as_of=None) -> DataFra
 
 def valid_runs(ex: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Full rows of the distinct runs that are not among the ``quarantined`` ones."""
-    return ex.join(quarantined.select("id"), "id", "left_anti").dropDuplicates(["id"])
+    return by_run(ex).join(quarantined.select("id"), "id", "left_anti").dropDuplicates(["id"])

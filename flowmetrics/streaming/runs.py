@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowmetrics.functions.columns import instant
 from flowmetrics.functions.time import utc_date
+from flowmetrics.operators.runs import by_run
 from flowmetrics.plans.tables import upsert
 from flowmetrics.schemas import TABLES
 from flowmetrics.sources.files import exists
@@ -39,7 +40,7 @@ def run_extract_stream(
 
 def _latest_per_id(batch: DataFrame) -> DataFrame:
     """The last arriving row of each id in one micro-batch."""
-    latest = batch.groupBy("id").agg(F.max_by(F.struct(*RUN_COLUMNS), F.col(ARRIVAL)).alias("r"))
+    latest = by_run(batch).groupBy("id").agg(F.max_by(F.struct(*RUN_COLUMNS), F.col(ARRIVAL)).alias("r"))
     return latest.select("r.*").withColumn("start_date", utc_date("startedAt"))
 
 

@@ -146,3 +146,11 @@ def test_loops_of_workflows(spark):
     wf = wf.join(spark.createDataFrame([("w", links), ("v", links)], "id string, connections string"), "id")
     got = sorted(tuple(r) for r in workflow_loops(wf).collect())
     assert got == [("w", "a", ["a", "b"], 1, True), ("w", "d", ["d"], 0, True)]
+
+
+def test_payloads_are_sorted_only_after_the_shuffle_by_run(spark):
+    ex = runs(spark, [(n % 3, "a", True, T0, "{}") for n in range(9)])
+    purged = purge_run_payloads(workflows(spark, [("a", True, "[]")]), ex)
+    after, before = purged._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(id", 1)
+    assert "Sort" in after and "Sort" not in before
+    assert purged.count() == 3
