@@ -141,6 +141,7 @@ def pack_documents(
                         add(full)
                 if held >= _FLUSH:
                     yield batch()
+        model.forget()
         for pieces in _regroup(levels.rest(), window):
             add(pieces)
         if rows:

@@ -1,10 +1,10 @@
 """Token ids of whole texts from a public tokenizer file.
 
 Byte-level BPE splits a text before every space that a non-space follows, whatever stands
-around it, so the pieces between those spaces encode independently. Their ids are remembered per
-worker process, up to :data:`REMEMBERED` pieces. New ones go to a rank table made from the same
-vocabulary, which is faster on short strings. Added tokens such as an end-of-text mark cut a text
-first, as the tokenizer library does itself.
+around it, so the pieces between those spaces encode independently. The ids of short pieces are
+remembered per worker process, up to :data:`REMEMBERED` of them. New ones go to a rank table made from
+the same vocabulary, which is faster on short strings. Added tokens such as an end-of-text mark cut a
+text first, as the tokenizer library does itself.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from functools import lru_cache
 
 import numpy as np
 
-REMEMBERED = 700_000
+REMEMBERED = 250_000
+#: Code points of the longest piece that is remembered: longer ones seldom recur, and nothing bounds their size.
+SHORT = 24
 _IRREGULAR = re.compile(r" \s")
 _PIECE_START = re.compile(r" (?=\S)")
 #: How byte-level BPE splits a text before merging.
@@ -58,9 +60,11 @@ class _Pieces(dict):
         self._encode, self._lead = encode, lead
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self[piece] = self._encode(self._lead + piece)
+        ids = self._encode(self._lead + piece)
+        if len(piece) <= SHORT:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = ids
         return ids
 
 
@@ -75,6 +79,7 @@ class Encoder:
 
             self._model = SentencePieceProcessor(model_file=path)
             self._by_piece = False
+            self._first, self._next = {}, {}
             return
         from tokenizers import Tokenizer
         from tokenizers.processors import ByteLevel
@@ -114,6 +119,11 @@ class Encoder:
             return b"".join((self._library if i % 2 else self._plain)(x) for i, x in enumerate(parts) if x)
         return self._plain(text)
 
+    def forget(self) -> None:
+        """Free the remembered pieces; a worker process lives on, and other work needs the memory."""
+        self._first.clear()
+        self._next.clear()
+
     def _plain(self, text: str) -> bytes:
         parts = _PIECE_START.split(text) if _IRREGULAR.search(text) else text.split(" ")
         return self._first[parts[0]] + b"".join(map(self._next.__getitem__, parts[1:]))

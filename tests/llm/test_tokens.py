@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from flowmetrics.llm.packing import LevelArray, pack_documents
 from flowmetrics.llm.token_counts import count_in_chunks, count_tokens
-from flowmetrics.llm.tokens import encoder, tokenizer_file
+from flowmetrics.llm.tokens import Encoder, encoder, tokenizer_file
 from tests.llm.rows import documents, odd_texts, prose
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
@@ -106,3 +106,13 @@ def test_level_choice_equals_a_search_over_all_levels():
         options = [0] + [h for h in range(1, 17 - size) if levels.counts[h]]
         assert squares(levels.best_level(size)) == min(map(squares, options))
         levels.place("piece", size)
+
+
+def test_remembered_pieces_are_short_and_can_be_freed():
+    model = Encoder(tokenizer_file("byte_bpe_50k.json"))
+    text = "short " + "unbroken" * 1000 + " end"
+    for _ in range(2):
+        assert np.frombuffer(model.ids(text), "<u4").tolist() == library_ids(text)
+        assert {*model._first, *model._next} == {"short", "end"}
+        model.forget()
+        assert not model._first and not model._next

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.test_hand_worked import T0, runs
+
 from flowmetrics import jobs
 from flowmetrics.functions.columns import REPORT_AS_OF
 from flowmetrics.functions.time import hour_start
+from flowmetrics.schemas import TABLES
 from flowmetrics.sources.tables import load_table
 from flowmetrics.streaming import runs as streams
 from flowmetrics.streaming import uploads as intake
@@ -92,32 +96,33 @@ def test_upload_intake_survives_restart(spark, sf001, scratch):
         assert got[sid][2:] == landed.get(sid, (None, None, None))
 
 
-def _in_files(spark, source, root, name, order):
-    """Write table ``name`` of ``source`` under ``root`` as a folder of three files; return ``root``."""
-    table = load_table(spark, name, root=source)
-    table.repartitionByRange(3, order).write.parquet(os.path.join(root, f"{name}.parquet"))
+def _in_files(df, root, name, key):
+    """Write ``df`` as table ``name`` under ``root``, a folder of several files; return ``root``."""
+    df.repartitionByRange(3, key).write.parquet(os.path.join(root, f"{name}.parquet"))
     return root
 
 
-def test_run_ingest_reads_a_table_of_many_files(spark, sf001, scratch):
-    root = _in_files(spark, sf001, scratch, "execution_entity", "id")
-    got = jobs.incremental_run_ingest(spark, root)
-    want = load_table(spark, "execution_entity", root=sf001).dropDuplicates(["id"])
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+def _thirty_runs(spark, root):
+    """Thirty runs, ten an hour, every third one failed, five stored twice, in several files."""
+    rows = [(n, "w", n % 3 > 0, T0 + dt.timedelta(hours=n // 10), f"payload {n}") for n in range(30)]
+    return _in_files(runs(spark, rows + rows[:5]), root, "execution_entity", "id")
+
+
+def test_run_ingest_reads_a_table_of_many_files(spark, scratch):
+    got = jobs.incremental_run_ingest(spark, _thirty_runs(spark, scratch))
+    assert sorted((r.id, r.finished, r.data) for r in got.collect()) == [(n, n % 3 > 0, f"payload {n}") for n in range(30)]
 
 
-def test_hourly_counts_read_a_table_of_many_files(spark, sf001, scratch):
-    root = _in_files(spark, sf001, scratch, "execution_entity", "id")
-    got = jobs.streaming_hourly_run_counts(spark, root).collect()
-    ex = load_table(spark, "execution_entity", root=sf001).where(F.col("startedAt") <= F.lit(REPORT_AS_OF).cast("timestamp"))
-    assert got and sum(r.runs for r in got) == ex.select("id").distinct().count()
-    assert sum(r.failed for r in got) == ex.where("NOT finished").select("id").distinct().count()
+def test_hourly_counts_read_a_table_of_many_files(spark, scratch):
+    got = jobs.streaming_hourly_run_counts(spark, _thirty_runs(spark, scratch)).orderBy("window_start")
+    assert [(r.runs, r.failed) for r in got.collect()] == [(10, 4), (10, 3), (10, 3)]
 
 
-def test_upload_intake_reads_a_table_of_many_files(spark, sf001, scratch):
-    root = _in_files(spark, sf001, scratch, "uploaded_files", "submission_id")
-    load_table(spark, "form_submissions", root=sf001).write.parquet(os.path.join(root, "form_submissions.parquet"))
-    got = jobs.upload_intake_stream(spark, root).drop("target_path")  # this names the input's own output folder
-    want = jobs.upload_intake_stream(spark, sf001).drop("target_path")
-    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
-    assert got.where("landed").count()
+def test_upload_intake_reads_a_table_of_many_files(spark, scratch):
+    names = {"a": "orders.csv", "b": "notes.txt", "c": "ORDERS.CSV"}  # made-up uploads
+    files = [(s, name, T0, 3, bytearray(b"x,y")) for s, name in names.items()]
+    _in_files(spark.createDataFrame(files, TABLES["uploaded_files"]), scratch, "uploaded_files", "submission_id")
+    subs = spark.createDataFrame([(s, "w", T0) for s in "abcd"], TABLES["form_submissions"])
+    got = jobs.upload_intake_stream(spark, _in_files(subs, scratch, "form_submissions", "submission_id"))
+    assert {r.submission_id: (r.status, r.landed) for r in got.collect()} == {
+        "a": ("accepted", True), "b": ("bad_extension", None), "c": ("accepted", True), "d": ("missing_file", None)}
