@@ -10,6 +10,7 @@ spanning forest is kept, which joins the same documents as all of them would.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import groupby
 
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmetrics.llm.components import connected_components
+from flowmetrics.llm.worker_memory import returns_memory
 
 WORDS = 5
 SIMILARITY = 75  # per cent
@@ -34,6 +36,8 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _Hashes(dict):
+    """Hashes of the words met in a task; kept any longer, they would take memory from later stages."""
+
     def __missing__(self, word: bytes) -> int:
         if len(self) >= _REMEMBERED:
             self.clear()
@@ -41,15 +45,12 @@ class _Hashes(dict):
         return value
 
 
-_hashes = _Hashes()
-
-
-def shingles(text: str | None) -> np.ndarray:
+def shingles(text: str | None, hashes: _Hashes) -> np.ndarray:
     """Sorted hashes of the distinct runs of five words; a shorter text is one run."""
     words = (text or "").encode("utf-8", "replace").translate(_LOWER).split()
     if not words:
         return np.zeros(0, np.uint64)
-    of_words = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    of_words = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     size = min(WORDS, len(words))
     runs = np.full(len(words) - size + 1, np.uint64(size))
     for i in range(size):
@@ -63,17 +64,20 @@ def signature(found: np.ndarray) -> np.ndarray:
     return np.array([((found * a + b) >> np.uint64(32)).min() for a, b in _ODD.T], np.uint32)
 
 
-def _summarise(texts: pa.Array) -> pa.Array:
-    sizes, prints, coordinates = [], [], []
-    for text in texts:
-        found = shingles(text.as_py())
-        sizes.append(len(found))
-        prints.append(blake2b(found.tobytes(), digest_size=16).digest())
-        coordinates.append(signature(found).tobytes() if len(found) else None)
-    return pa.StructArray.from_arrays(
-        [pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(coordinates, pa.binary())],
-        ["n_shingles", "print", "signature"],
-    )
+@returns_memory
+def _summarise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    hashes = _Hashes()
+    for texts in batches:
+        sizes, prints, coordinates = [], [], []
+        for text in texts:
+            found = shingles(text.as_py(), hashes)
+            sizes.append(len(found))
+            prints.append(blake2b(found.tobytes(), digest_size=16).digest())
+            coordinates.append(signature(found).tobytes() if len(found) else None)
+        yield pa.StructArray.from_arrays(
+            [pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(coordinates, pa.binary())],
+            ["n_shingles", "print", "signature"],
+        )
 
 
 def _post(signatures: pa.Array) -> pa.Array:
@@ -112,6 +116,7 @@ def _pairs(ids: np.ndarray):
         step += 1
 
 
+@returns_memory
 def _agreeing(batches):
     """Members of each group with a candidate partner there whose first shared list this is."""
     for table in _groups(batches):
@@ -152,6 +157,7 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
     return 100 * common >= SIMILARITY * (sizes[:, None] + sizes[None, :] - common)
 
 
+@returns_memory
 def _confirmed(batches):
     """A spanning forest of the links in each group of texts."""
 
@@ -159,12 +165,12 @@ def _confirmed(batches):
         for batch in batches:
             yield from zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2))
 
-    out = []
+    out, hashes = [], _Hashes()
     for _, members in groupby(rows(), key=lambda r: r[0]):
         nodes, sets = [], []
         for _, node, text in members:
             nodes.append(node)
-            sets.append(shingles(text.as_py()))
+            sets.append(shingles(text.as_py(), hashes))
         if len(nodes) < 2:
             continue
         links, waiting = linked(sets), np.ones(len(nodes), bool)

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from flowmetrics.llm.tokens import encoder
+from flowmetrics.llm.tokens import Encoder
+from flowmetrics.llm.worker_memory import returns_memory
 
 SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _WIDTH = 4  # bytes of an id
@@ -100,8 +101,10 @@ def pack_documents(
     last = np.asarray([end_id], dtype="<u4").tobytes()
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {SCHEMA}"
 
+    @returns_memory
     def pack(batches):
-        model, levels = encoder(tokenizer_path), LevelArray(window)
+        # of this task alone: worker processes live on, and later stages need the memory
+        model, levels = Encoder(tokenizer_path), LevelArray(window)
         rows: list[tuple] = []
         held = 0
         number = TaskContext.get().partitionId() << 40

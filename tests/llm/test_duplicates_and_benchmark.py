@@ -1,11 +1,14 @@
+import gc
 import hashlib
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from flowmetrics.llm import near_duplicates as near
 from flowmetrics.llm.components import connected_components
 from flowmetrics.llm.decontamination import contamination_report, cut_words, find_benchmark, merge_spans
 from flowmetrics.llm.fm_index import FMIndex
@@ -162,3 +165,9 @@ def test_components_of_chains_and_stars(spark):
 def test_merged_spans(spark):
     rows = spark.sql("select array(named_struct('start',0L,'end',3L),named_struct('start',2L,'end',5L),named_struct('start',9L,'end',10L)) as s")
     assert [tuple(s) for s in rows.select(merge_spans(rows.s)).first()[0]] == [(0, 5), (9, 10)]
+
+
+def test_summaries_of_texts_leave_no_words_in_memory():
+    texts = pa.array([prose(3, 50), None, prose(4, 50)])
+    assert [len(part) for part in near._summarise(iter([texts, texts]))] == [3, 3]
+    assert not any(isinstance(o, near._Hashes) for o in gc.get_objects())

@@ -1,15 +1,21 @@
+import gc
 import os
 import random
 import zlib
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
 
+from flowmetrics.llm import packing
 from flowmetrics.llm.packing import LevelArray, pack_documents
 from flowmetrics.llm.token_counts import count_in_chunks, count_tokens
 from flowmetrics.llm.tokens import Encoder, encoder, tokenizer_file
+from flowmetrics.llm.worker_memory import returns_memory
 from tests.llm.rows import documents, odd_texts, prose
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
@@ -116,3 +122,33 @@ def test_remembered_pieces_are_short_and_can_be_freed():
         assert {*model._first, *model._next} == {"short", "end"}
         model.forget()
         assert not model._first and not model._next
+
+
+def test_a_packing_task_leaves_no_encoder_in_its_process(monkeypatch):
+    docs = Mock(schema=StructType().add("doc_id", LongType()))
+    pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    pack = docs.select().mapInArrow.call_args.args[0]
+    monkeypatch.setattr(packing, "TaskContext", Mock(**{"get.return_value.partitionId.return_value": 0}))
+    encoder.cache_clear()
+    gc.collect()
+    before = sum(isinstance(o, Encoder) for o in gc.get_objects())
+    rows = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["some words", None]})
+    assert sum(b.num_rows for b in pack([rows])) == 2
+    assert sum(isinstance(o, Encoder) for o in gc.get_objects()) == before
+
+
+def test_free_memory_goes_back_after_the_last_batch():
+    def resident():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    @returns_memory
+    def run(batches):
+        for batch in batches:
+            held = [np.ones(12_000) for _ in range(2000)]  # 190 MB in blocks too small for mappings of their own
+            pin.append(np.ones(12_000))  # keeps the blocks below it from being returned by themselves
+            yield batch, len(held)
+
+    pin, before = [], resident()
+    assert list(run([1])) == [(1, 2000)]
+    assert resident() < before + 60
